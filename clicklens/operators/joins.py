@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a derived side table may have to be broadcast.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+
+    Meant for small side tables derived from configuration (task ranges, path
+    hops) whose size Spark cannot estimate before running. The check reads at
+    most ``max_rows + 1`` rows; a larger table is left to Spark's own choice.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
