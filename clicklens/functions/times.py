@@ -10,9 +10,22 @@ def _c(col):
     return F.col(col) if isinstance(col, str) else col
 
 
+def utc_wall_ms(col: str | Column) -> Column:
+    """Epoch milliseconds of ``yyyy-MM-dd HH:mm:ss`` text read as a UTC wall time.
+
+    The text is cast to a zone-less timestamp and its day and time of day are
+    combined arithmetically, so the result never depends on the session time
+    zone (and no pattern formatter runs per row). Null when it does not parse.
+    """
+    ntz = _c(col).try_cast("timestamp_ntz")
+    day = F.unix_date(ntz.cast("date")).cast("long")
+    secs = (F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)).cast("long")
+    return day * F.lit(MS_PER_DAY) + secs * F.lit(1000)
+
+
 def utc_wall_time(col: str | Column) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` text as a UTC wall time; null when it does not parse."""
-    return F.try_to_timestamp(F.concat(_c(col), F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ssX"))
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC wall time, as a timestamp; null when it does not parse."""
+    return F.timestamp_millis(utc_wall_ms(col))
 
 
 def text_date(col: str | Column) -> Column:

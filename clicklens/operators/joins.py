@@ -19,3 +19,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Cache a small derived table once, check its size and broadcast it when it fits.
+
+    Later uses read the cached rows instead of recomputing the scan they came
+    from; lost cache blocks are recomputed from the lineage.
+    """
+    df = df.persist()
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

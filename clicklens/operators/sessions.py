@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicklens.functions.times import utc_wall_time
+from clicklens.functions.times import utc_wall_ms
 
 # Sessions are cut into buckets of this many seconds for the window that pairs
 # each action with the next one. A bucket bounds the rows one task must sort,
@@ -20,11 +20,28 @@ from clicklens.functions.times import utc_wall_time
 DEFAULT_BUCKET_SECONDS = 600
 
 
+# Session order (action time, then page id) packed into one DECIMAL(38,0):
+# ms * 2^64 + (page_id + 2^63). min and max of it run in hash aggregation,
+# unlike min and max of a struct, which need a sort-based aggregate.
+def _order_key(ms: str = "_ms", page: str = "page_id"):
+    shift = F.expr("CAST(18446744073709551616 AS DECIMAL(38,0))")
+    offset = F.expr("CAST(9223372036854775808 AS DECIMAL(38,0))")
+    return F.col(ms).cast("decimal(38,0)") * shift + (F.col(page).cast("decimal(38,0)") + offset)
+
+
+def _key_ms(key: str):
+    return F.expr(f"CAST(floor({key} / CAST(18446744073709551616 AS DECIMAL(38,0))) AS BIGINT)")
+
+
+def _key_page(key: str):
+    return F.expr(f"CAST(pmod({key}, CAST(18446744073709551616 AS DECIMAL(38,0))) "
+                  f"- CAST(9223372036854775808 AS DECIMAL(38,0)) AS BIGINT)")
+
+
 def _action_ms(actions: DataFrame) -> DataFrame:
     t = F.col("action_time")
     is_text = dict(actions.dtypes).get("action_time") == "string"
-    ts = utc_wall_time(t) if is_text else t
-    return actions.withColumn("_ms", F.unix_millis(ts))
+    return actions.withColumn("_ms", utc_wall_ms(t) if is_text else F.unix_millis(t))
 
 
 def next_actions(actions: DataFrame, keys: Sequence[str] = ("session_id",),
@@ -44,11 +61,11 @@ def next_actions(actions: DataFrame, keys: Sequence[str] = ("session_id",),
     step = bucket_seconds * 1000
     base = (_action_ms(actions)
             .select(*keys, "page_id", "_ms", F.floor(F.col("_ms") / F.lit(step)).alias("_bucket")))
-    firsts = base.groupBy(*keys, "_bucket").agg(F.min(F.struct("_ms", "page_id")).alias("_first"))
+    firsts = base.groupBy(*keys, "_bucket").agg(F.min(_order_key()).alias("_first"))
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     markers = (firsts.withColumn("_prev", F.lag("_bucket").over(by_bucket))
                .where(F.col("_prev").isNotNull())
-               .select(*keys, F.col("_first.page_id").alias("page_id"), F.col("_first._ms").alias("_ms"),
+               .select(*keys, _key_page("_first").alias("page_id"), _key_ms("_first").alias("_ms"),
                        F.col("_prev").alias("_bucket"), F.lit(True).alias("_marker")))
     rows = base.withColumn("_marker", F.lit(False)).unionByName(markers)
     w = Window.partitionBy(*keys, "_bucket").orderBy("_ms", "page_id", "_marker")
@@ -77,17 +94,17 @@ def dwell_times(actions: DataFrame, keys: Sequence[str] = ("session_id",),
 
 
 def session_bounds(actions: DataFrame) -> DataFrame:
-    """Per session: first and last (action time, page) in session order."""
+    """Per session: first and last page in session order."""
     acts = _action_ms(actions)
-    key = F.struct("_ms", "page_id")
-    return acts.groupBy("session_id").agg(F.min(key).alias("first"), F.max(key).alias("last"))
+    ends = acts.groupBy("session_id").agg(F.min(_order_key()).alias("f"), F.max(_order_key()).alias("l"))
+    return ends.select("session_id", _key_page("f").alias("first_page"), _key_page("l").alias("last_page"))
 
 
 def page_entry_exit_counts(actions: DataFrame) -> DataFrame:
     """Sessions entering and leaving on each page, 0 when none."""
     ends = session_bounds(actions).select(F.explode(F.array(
-        F.struct(F.col("first.page_id").alias("page_id"), F.lit(1).alias("e"), F.lit(0).alias("x")),
-        F.struct(F.col("last.page_id").alias("page_id"), F.lit(0).alias("e"), F.lit(1).alias("x")),
+        F.struct(F.col("first_page").alias("page_id"), F.lit(1).alias("e"), F.lit(0).alias("x")),
+        F.struct(F.col("last_page").alias("page_id"), F.lit(0).alias("e"), F.lit(1).alias("x")),
     )).alias("s"))
     return ends.groupBy(F.col("s.page_id").alias("page_id")).agg(
         F.sum("s.e").cast("long").alias("entries"), F.sum("s.x").cast("long").alias("exits"))

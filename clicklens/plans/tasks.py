@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clicklens.functions.ids import is_click
 from clicklens.operators.actions import category_events
 from clicklens.operators.categories import _kind_counts, category_order
-from clicklens.operators.joins import bounded_broadcast
+from clicklens.operators.joins import bounded_broadcast, small_table
 from clicklens.operators.ranking import top_n_per_group
 from clicklens.operators.sessions import DEFAULT_BUCKET_SECONDS, dwell_times, transitions
 from clicklens.plans.conditions import parse_task_conditions, range_days, task_days, task_hops
@@ -36,7 +36,7 @@ def _day(col: str = "date"):
 
 
 def _task_ranges(parsed: DataFrame, days: DataFrame) -> DataFrame:
-    return bounded_broadcast(task_days(parsed, days))
+    return small_table(task_days(parsed, days))
 
 
 def _task_range_map(tdays: DataFrame) -> DataFrame:
@@ -46,12 +46,12 @@ def _task_range_map(tdays: DataFrame) -> DataFrame:
 def _range_rows(actions: DataFrame, rdays: DataFrame, cols: list[str]) -> DataFrame:
     """Action rows tagged with every range that keeps them (joined on the raw day text)."""
     keyed = rdays.select("range_id", F.date_format("date", "yyyy-MM-dd").alias("date"))
-    return actions.select("date", *cols).join(bounded_broadcast(keyed), "date", "inner")
+    return actions.select("date", *cols).join(small_table(keyed), "date", "inner")
 
 
 def _range_category_top(actions: DataFrame, parsed: DataFrame, n: int):
-    daily = _kind_counts(category_events(actions, keep=("date",)), "date", "category_id") \
-        .withColumn("date", _day())
+    daily = small_table(_kind_counts(category_events(actions, keep=("date",)), "date", "category_id")
+                        .withColumn("date", _day()))
     tdays = _task_ranges(parsed, daily.select("date").distinct())
     rdays = range_days(tdays)
     per_range = (daily.join(rdays, "date", "inner")
@@ -92,7 +92,7 @@ def category_session_top10(actions: DataFrame, parsed: DataFrame, n_categories:
 
 def filtered_action_counts(actions: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per task: the number of action rows its date range keeps (0 for an empty range)."""
-    daily = actions.groupBy("date").agg(F.count(F.lit(1)).alias("n")).withColumn("date", _day())
+    daily = small_table(actions.groupBy("date").agg(F.count(F.lit(1)).alias("n")).withColumn("date", _day()))
     tdays = _task_ranges(parsed, daily.select("date"))
     per_task = tdays.join(daily, "date").groupBy("task_id").agg(F.sum("n").cast("long").alias("actions"))
     return (parsed.select("task_id").join(per_task, "task_id", "left")
@@ -110,12 +110,12 @@ def _decimal_text(x):
 def page_flow(actions: DataFrame, parsed: DataFrame,
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per task: single-hop conversion of each hop of its path over the rows its range keeps."""
-    daily_pages = actions.groupBy("date", "page_id").agg(F.count(F.lit(1)).alias("n")) \
-        .withColumn("date", _day())
+    daily_pages = small_table(actions.groupBy("date", "page_id").agg(F.count(F.lit(1)).alias("n"))
+                              .withColumn("date", _day()))
     tdays = _task_ranges(parsed, daily_pages.select("date").distinct())
     rdays = range_days(tdays)
     hops = _task_range_map(tdays).join(task_hops(parsed), "task_id")
-    range_hops = bounded_broadcast(hops.select("range_id", "from_page", "to_page").distinct())
+    range_hops = small_table(hops.select("range_id", "from_page", "to_page").distinct())
     rows = _range_rows(actions, rdays, ["session_id", "page_id", "action_time"])
     pairs = (transitions(rows, keys=["range_id", "session_id"], bucket_seconds=bucket_seconds)
              .join(range_hops, ["range_id", "from_page", "to_page"], "left_semi")
@@ -136,7 +136,7 @@ def page_flow(actions: DataFrame, parsed: DataFrame,
 def page_dwell_by_task(actions: DataFrame, parsed: DataFrame,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per task and page: mean dwell (truncated ms) over the rows its range keeps."""
-    days = actions.select("date").distinct().withColumn("date", _day())
+    days = small_table(actions.select("date").distinct().withColumn("date", _day()))
     tdays = _task_ranges(parsed, days)
     rows = _range_rows(actions, range_days(tdays), ["session_id", "page_id", "action_time"])
     dwell = (dwell_times(rows, keys=["range_id", "session_id"], bucket_seconds=bucket_seconds)
