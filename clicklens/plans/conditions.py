@@ -32,6 +32,11 @@ def parse_task_conditions(conditions: DataFrame) -> DataFrame:
                     path.alias("path")))
 
 
+def _range_id(start, end):
+    """A compact id of a clamped date range: both days since the epoch packed in one long."""
+    return F.unix_date(start).cast("long") * F.lit(1_000_000) + F.unix_date(end).cast("long")
+
+
 def task_days(parsed: DataFrame, days: DataFrame) -> DataFrame:
     """``task_id, range_id, date``: every present day inside each task's range.
 
@@ -45,7 +50,7 @@ def task_days(parsed: DataFrame, days: DataFrame) -> DataFrame:
     e = F.least(F.coalesce("end_date", hi), hi)
     expanded = (parsed.select("task_id", s.alias("s"), e.alias("e"))
                 .where(F.col("s") <= F.col("e"))
-                .select("task_id", F.concat_ws("..", F.col("s").cast("string"), F.col("e").cast("string")).alias("range_id"),
+                .select("task_id", _range_id(F.col("s"), F.col("e")).alias("range_id"),
                         F.explode(F.sequence("s", "e")).alias("date")))
     return expanded.join(days.select("date").distinct(), "date", "left_semi")
 

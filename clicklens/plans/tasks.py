@@ -117,7 +117,7 @@ def page_flow(actions: DataFrame, parsed: DataFrame,
     hops = _task_range_map(tdays).join(task_hops(parsed), "task_id")
     range_hops = small_table(hops.select("range_id", "from_page", "to_page").distinct())
     rows = _range_rows(actions, rdays, ["session_id", "page_id", "action_time"])
-    pairs = (transitions(rows, keys=["range_id", "session_id"], bucket_seconds=bucket_seconds)
+    pairs = (transitions(rows, keys=["session_id", "range_id"], bucket_seconds=bucket_seconds)
              .join(range_hops, ["range_id", "from_page", "to_page"], "left_semi")
              .groupBy("range_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
     visits = (daily_pages.join(rdays, "date")
@@ -139,7 +139,7 @@ def page_dwell_by_task(actions: DataFrame, parsed: DataFrame,
     days = small_table(actions.select("date").distinct().withColumn("date", _day()))
     tdays = _task_ranges(parsed, days)
     rows = _range_rows(actions, range_days(tdays), ["session_id", "page_id", "action_time"])
-    dwell = (dwell_times(rows, keys=["range_id", "session_id"], bucket_seconds=bucket_seconds)
+    dwell = (dwell_times(rows, keys=["session_id", "range_id"], bucket_seconds=bucket_seconds)
              .groupBy("range_id", "page_id")
              .agg(F.sum("dwell_ms").alias("s"), F.count(F.lit(1)).alias("n"))
              .select("range_id", "page_id", F.expr("s div n").alias("avg_dwell_ms")))
