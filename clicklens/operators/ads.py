@@ -41,13 +41,22 @@ def records_from_parsed(parsed: DataFrame) -> DataFrame:
                     f[1].alias("area"), f[2].alias("city"), f[3].alias("user_id"), f[4].alias("ad_id")))
 
 
-def ad_records(ads_log: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Parsed click records, once each; unparsable lines are left out.
+def ad_records(ads_log: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
+    """Parsed click records, once each.
 
     ``batch_id`` is the 5-second arrival interval (``floor(arrival ms / 5000)``).
+    With ``on_error="drop"`` unparsable lines are left out (``ad_line_quarantine``
+    lists them); with ``on_error="fail"`` the first one fails the job.
     """
     src = distinct_records(ads_log) if dedupe else ads_log
-    return records_from_parsed(parse_ad_lines(src))
+    parsed = parse_ad_lines(src)
+    if on_error == "fail":
+        parsed = parsed.withColumn("reason", F.when(
+            F.col("reason").isNotNull(),
+            F.raise_error(F.concat(F.lit("unparsable ad line ("), F.col("reason"), F.lit("): "), F.col("line")))))
+    elif on_error != "drop":
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    return records_from_parsed(parsed)
 
 
 def ad_line_quarantine(ads_log: DataFrame) -> DataFrame:

@@ -40,3 +40,20 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def read_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def with_task_id(df: DataFrame, task_id: str | None = None, col: str = "task_id") -> DataFrame:
+    """Tag every row with one run id: ``task_id``, or a random UUID drawn once for the run."""
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    return df.withColumn(col, F.lit(task_id or str(uuid.uuid4())))
+
+
+def preview(df: DataFrame, n: int = 10) -> None:
+    """Print the first ``n`` rows; a streaming DataFrame is printed per micro-batch to the console."""
+    if df.isStreaming:
+        df.writeStream.format("console").option("numRows", str(n)).option("truncate", "false").start()
+    else:
+        df.show(n, truncate=False)

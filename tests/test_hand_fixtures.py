@@ -132,3 +132,22 @@ def test_redelivered_rows_count_once(spark):
     raw = ads_df(spark)
     doubled = raw.unionByName(raw)
     assert ads.ad_records(doubled).count() == 9
+
+
+def test_fail_mode_rejects_bad_lines(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = ads.ad_records(ads_df(spark), on_error="fail")
+    assert good.count() == 9
+    bad = ads.ad_records(ads_df(spark, AD_LINES + [(3, "x north c1 1 1")]), on_error="fail")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        bad.collect()
+
+
+def test_task_id_tag_is_one_value_per_run(spark):
+    from clicklens.sources.catalog import with_task_id
+    tagged = with_task_id(actions_df(spark))
+    assert tagged.select("task_id").distinct().count() == 1
+    assert with_task_id(actions_df(spark), "t1").first().task_id == "t1"
