@@ -108,3 +108,23 @@ def approx_category_session_reach(actions: DataFrame, rsd: float = 0.01) -> Data
             .groupBy(F.col("click_category_id").alias("category_id"))
             .agg(F.count(F.lit(1)).alias("clicks"),
                  F.approx_count_distinct("session_id", rsd).cast("double").alias("sessions_est")))
+
+
+def category_product_top(actions: DataFrame, products: DataFrame, n_categories: int = 10,
+                         n_products: int = 3) -> DataFrame:
+    """Within each leading category, the most-clicked products with their names.
+
+    Click rows are counted per (category, product) after a broadcast semi join
+    to the at most ``n_categories`` leading categories.
+    """
+    top = top_categories(actions, n_categories).select("category_id")
+    clicks = (actions.where(is_click("click_category_id"))
+              .select(F.col("click_category_id").cast("string").alias("category_id"),
+                      F.col("click_product_id").alias("product_id"))
+              .join(F.broadcast(top), "category_id", "left_semi")
+              .groupBy("category_id", "product_id").agg(F.count(F.lit(1)).alias("clicks")))
+    ranked = top_n_per_group(clicks, ["category_id"], [F.col("clicks").desc(), F.col("product_id").asc()],
+                             n_products)
+    names = products.select("product_id", "product_name").dropDuplicates(["product_id"])
+    return (ranked.join(names, "product_id", "left")
+            .select("category_id", "product_id", "product_name", "clicks", "rank"))

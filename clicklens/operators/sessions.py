@@ -145,3 +145,27 @@ def session_page_sequences(actions: DataFrame,
              .agg(F.array_sort(F.collect_list(F.struct("_bucket", "part"))).alias("parts")))
     return whole.select("session_id", F.transform(
         F.flatten(F.transform("parts", lambda p: p["part"])), lambda x: x["page_id"]).alias("pages"))
+
+
+# Session-length buckets: (label, lower bound inclusive); each runs up to the next bound.
+DURATION_BUCKETS = [("0s", 0), ("1-9s", 1), ("10-59s", 10), ("1-4m", 60), ("5-29m", 300), ("30m+", 1800)]
+ACTION_BUCKETS = [("1", 1), ("2-3", 2), ("4-9", 4), ("10-29", 10), ("30+", 30)]
+
+
+def _bucket_label(col, buckets):
+    expr = None
+    for label, lower in reversed(buckets):
+        expr = F.when(col >= lower, F.lit(label)) if expr is None else expr.when(col >= lower, F.lit(label))
+    return expr
+
+
+def session_length_distribution(actions: DataFrame) -> DataFrame:
+    """How many sessions (and what share) fall in each duration and each action-count bucket."""
+    summary = session_summary(actions)
+    long = summary.select(F.explode(F.array(
+        F.struct(F.lit("duration").alias("measure"), _bucket_label(F.col("duration_s"), DURATION_BUCKETS).alias("bucket")),
+        F.struct(F.lit("actions").alias("measure"), _bucket_label(F.col("actions"), ACTION_BUCKETS).alias("bucket")),
+    )).alias("m")).select("m.measure", "m.bucket")
+    counts = long.groupBy("measure", "bucket").agg(F.count(F.lit(1)).alias("sessions"))
+    total = F.sum("sessions").over(Window.partitionBy("measure"))
+    return counts.withColumn("share", F.col("sessions") / total)

@@ -227,6 +227,37 @@ SELECT session_id, action_time, list, CAST(unnest(range(1, len(ids) + 1)) AS INT
 FROM l WHERE len(ids) > 0
 """
 
+SESSION_LENGTH_DISTRIBUTION_SQL = """
+WITH s AS (
+  SELECT session_id, count(*) AS actions,
+         (epoch_ms(max(strptime(action_time, '%Y-%m-%d %H:%M:%S')))
+          - epoch_ms(min(strptime(action_time, '%Y-%m-%d %H:%M:%S')))) // 1000 AS d
+  FROM user_visit_action GROUP BY session_id),
+m AS (
+  SELECT 'duration' AS measure,
+         CASE WHEN d >= 1800 THEN '30m+' WHEN d >= 300 THEN '5-29m' WHEN d >= 60 THEN '1-4m'
+              WHEN d >= 10 THEN '10-59s' WHEN d >= 1 THEN '1-9s' ELSE '0s' END AS bucket FROM s
+  UNION ALL
+  SELECT 'actions',
+         CASE WHEN actions >= 30 THEN '30+' WHEN actions >= 10 THEN '10-29' WHEN actions >= 4 THEN '4-9'
+              WHEN actions >= 2 THEN '2-3' ELSE '1' END FROM s),
+c AS (SELECT measure, bucket, count(*) AS sessions FROM m GROUP BY 1, 2)
+SELECT measure, bucket, sessions, sessions / sum(sessions) OVER (PARTITION BY measure) AS share FROM c
+"""
+
+CATEGORY_PRODUCT_TOP_SQL = f"""
+WITH {EVENTS_CTE},
+c AS (SELECT category_id, {KIND_COUNTS} FROM ev GROUP BY category_id),
+top AS (SELECT category_id FROM c
+        QUALIFY row_number() OVER (ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id) <= 10),
+p AS (SELECT CAST(click_category_id AS VARCHAR) AS category_id, click_product_id AS product_id, count(*) AS clicks
+      FROM user_visit_action WHERE click_category_id IS NOT NULL AND click_category_id <> -1 GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category_id ORDER BY clicks DESC, product_id) AS INTEGER) AS rank
+      FROM p WHERE category_id IN (SELECT category_id FROM top) QUALIFY rank <= 3)
+SELECT r.category_id, r.product_id, pi.product_name, r.clicks, r.rank
+FROM r LEFT JOIN product_info pi ON pi.product_id = r.product_id
+"""
+
 
 def _actions(spark: SparkSession, base: str) -> DataFrame:
     return read_actions(spark, base)
@@ -319,3 +350,11 @@ def category_events(spark: SparkSession, base: str) -> DataFrame:
 
 def explode_listed_ids(spark: SparkSession, base: str) -> DataFrame:
     return act.explode_listed_ids(_actions(spark, base))
+
+
+def session_length_distribution(spark: SparkSession, base: str) -> DataFrame:
+    return sessions.session_length_distribution(_actions(spark, base))
+
+
+def category_product_top(spark: SparkSession, base: str) -> DataFrame:
+    return cat.category_product_top(_actions(spark, base), read_table(spark, base, "product_info"), 10, 3)

@@ -55,6 +55,8 @@ WITH_SQL = {
     "click_buckets_1s": (adclicks.click_buckets_1s, adclicks.CLICK_BUCKETS_1S_SQL),
     "click_trend": (adclicks.click_trend, adclicks.CLICK_TREND_SQL),
     "late_click_report": (adclicks.late_click_report, adclicks.LATE_CLICK_REPORT_SQL),
+    "session_length_distribution": (offline.session_length_distribution, offline.SESSION_LENGTH_DISTRIBUTION_SQL),
+    "category_product_top": (offline.category_product_top, offline.CATEGORY_PRODUCT_TOP_SQL),
 }
 
 STREAMS_WITH_SQL = {
