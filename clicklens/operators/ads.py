@@ -41,22 +41,34 @@ def records_from_parsed(parsed: DataFrame) -> DataFrame:
                     f[1].alias("area"), f[2].alias("city"), f[3].alias("user_id"), f[4].alias("ad_id")))
 
 
-def ad_records(ads_log: DataFrame, dedupe: bool = True, on_error: str = "drop") -> DataFrame:
+def ad_records(ads_log: DataFrame, dedupe: bool = True, on_error: str = "drop",
+               columns: list[str] | None = None) -> DataFrame:
     """Parsed click records, once each.
 
     ``batch_id`` is the 5-second arrival interval (``floor(arrival ms / 5000)``).
     With ``on_error="drop"`` unparsable lines are left out (``ad_line_quarantine``
     lists them); with ``on_error="fail"`` the first one fails the job.
+
+    Lines are parsed before redelivered copies are dropped (copies parse
+    alike), so the de-duplicating shuffle carries only the parsed fields a
+    query goes on to use: Catalyst prunes the others from the aggregate.
+    A caller that names the ``columns`` it needs gets ``kafka_partition,
+    kafka_offset`` plus those, made distinct over all of them: records equal in
+    (partition, offset) are equal in every column, so this is the same
+    de-duplication, done by a hash aggregate instead of a sort-based one.
     """
-    src = distinct_records(ads_log) if dedupe else ads_log
-    parsed = parse_ad_lines(src)
+    parsed = parse_ad_lines(ads_log)
     if on_error == "fail":
         parsed = parsed.withColumn("reason", F.when(
             F.col("reason").isNotNull(),
             F.raise_error(F.concat(F.lit("unparsable ad line ("), F.col("reason"), F.lit("): "), F.col("line")))))
     elif on_error != "drop":
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    return records_from_parsed(parsed)
+    records = records_from_parsed(parsed)
+    if columns is not None:
+        records = records.select("kafka_partition", "kafka_offset", *columns)
+        return records.distinct() if dedupe else records
+    return distinct_records(records) if dedupe else records
 
 
 def ad_line_quarantine(ads_log: DataFrame) -> DataFrame:

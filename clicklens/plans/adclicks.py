@@ -184,8 +184,15 @@ FROM rec GROUP BY date
 """
 
 
-def records(spark: SparkSession, base: str) -> DataFrame:
-    return ads.ad_records(read_ads_log(spark, base))
+# Record columns the daily counters need.
+USER_AD = ("event_time", "ad_id", "user_id")
+GEO = ("event_time", "area", "city", "ad_id")
+AREA_AD = ("event_time", "area", "ad_id")
+
+
+def records(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Parsed records; with ``columns``, only those (plus partition and offset) are kept."""
+    return ads.ad_records(read_ads_log(spark, base), columns=list(columns) if columns else None)
 
 
 def _blacklist(spark: SparkSession, base: str) -> DataFrame:
@@ -201,15 +208,15 @@ def ad_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_user_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return ads.ad_user_daily_clicks(records(spark, base))
+    return ads.ad_user_daily_clicks(records(spark, base, *USER_AD))
 
 
 def detect_blacklist(spark: SparkSession, base: str) -> DataFrame:
-    return ads.detect_blacklist(records(spark, base), 100, inclusive=True)
+    return ads.detect_blacklist(records(spark, base, *USER_AD), 100, inclusive=True)
 
 
 def detect_blacklist_strict(spark: SparkSession, base: str) -> DataFrame:
-    return ads.detect_blacklist(records(spark, base), 100, inclusive=False)
+    return ads.detect_blacklist(records(spark, base, *USER_AD), 100, inclusive=False)
 
 
 def enforce_blacklist(spark: SparkSession, base: str) -> DataFrame:
@@ -226,23 +233,23 @@ def admitted_geo_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ad_geo_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return ads.ad_geo_daily_clicks(records(spark, base))
+    return ads.ad_geo_daily_clicks(records(spark, base, *GEO))
 
 
 def ad_area_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
-    return ads.ad_area_daily_clicks(records(spark, base))
+    return ads.ad_area_daily_clicks(records(spark, base, *AREA_AD))
 
 
 def top_ads_per_area(spark: SparkSession, base: str) -> DataFrame:
-    return ads.top_ads_per_area(records(spark, base), 3)
+    return ads.top_ads_per_area(records(spark, base, *AREA_AD), 3)
 
 
 def top_ads_json(spark: SparkSession, base: str) -> DataFrame:
-    return ads.top_ads_json(records(spark, base), 3, "object")
+    return ads.top_ads_json(records(spark, base, *AREA_AD), 3, "object")
 
 
 def top_ads_json_array(spark: SparkSession, base: str) -> DataFrame:
-    return ads.top_ads_json(records(spark, base), 3, "array")
+    return ads.top_ads_json(records(spark, base, *AREA_AD), 3, "array")
 
 
 def exclude_blacklisted_clicks(spark: SparkSession, base: str) -> DataFrame:
@@ -250,27 +257,27 @@ def exclude_blacklisted_clicks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def daily_ad_reach(spark: SparkSession, base: str) -> DataFrame:
-    return ads.daily_ad_reach(records(spark, base))
+    return ads.daily_ad_reach(records(spark, base, "event_time", "area", "ad_id", "user_id"))
 
 
 def approx_daily_unique_clickers(spark: SparkSession, base: str) -> DataFrame:
-    return ads.approx_daily_unique_clickers(records(spark, base))
+    return ads.approx_daily_unique_clickers(records(spark, base, "event_time", "area", "user_id"))
 
 
 def approx_heavy_hitter_ads(spark: SparkSession, base: str) -> DataFrame:
-    return ads.heavy_hitter_ads(records(spark, base), 0.05)
+    return ads.heavy_hitter_ads(records(spark, base, *AREA_AD), 0.05)
 
 
 def geo_counter_export(spark: SparkSession, base: str) -> DataFrame:
-    return ads.geo_counter_fields(ads.ad_geo_daily_clicks(records(spark, base)))
+    return ads.geo_counter_fields(ads.ad_geo_daily_clicks(records(spark, base, *GEO)))
 
 
 def ad_user_counter_export(spark: SparkSession, base: str) -> DataFrame:
-    return ads.ad_user_counter_fields(ads.ad_user_daily_clicks(records(spark, base)))
+    return ads.ad_user_counter_fields(ads.ad_user_daily_clicks(records(spark, base, *USER_AD)))
 
 
 def blacklist_merge(spark: SparkSession, base: str) -> DataFrame:
-    return bl.blacklist_merge(records(spark, base), _blacklist(spark, base), 100)
+    return bl.blacklist_merge(records(spark, base, *USER_AD), _blacklist(spark, base), 100)
 
 
 def read_geo_counter(spark: SparkSession, base: str) -> DataFrame:
@@ -278,16 +285,16 @@ def read_geo_counter(spark: SparkSession, base: str) -> DataFrame:
 
 
 def click_buckets(spark: SparkSession, base: str) -> DataFrame:
-    return ads.click_buckets(records(spark, base), 10)
+    return ads.click_buckets(records(spark, base, "event_time"), 10)
 
 
 def click_buckets_1s(spark: SparkSession, base: str) -> DataFrame:
-    return ads.click_buckets(records(spark, base), 1)
+    return ads.click_buckets(records(spark, base, "event_time"), 1)
 
 
 def click_trend(spark: SparkSession, base: str) -> DataFrame:
-    return ads.click_trend(records(spark, base), 60, 10, 10)
+    return ads.click_trend(records(spark, base, "event_time"), 60, 10, 10)
 
 
 def late_click_report(spark: SparkSession, base: str) -> DataFrame:
-    return ads.late_click_report(records(spark, base))
+    return ads.late_click_report(records(spark, base, "arrival_time", "event_time"))
