@@ -14,6 +14,11 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     """
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if partition_by:
+        # Rebalance on the partition columns: adaptive execution then sizes the
+        # write tasks so each writes a few large files into few partitions,
+        # instead of every task writing a small file into every partition.
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -36,7 +36,7 @@ def read_store(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace the partitions of ``path`` that ``df`` has rows for; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
