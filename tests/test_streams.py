@@ -94,3 +94,16 @@ def test_stream_detect_blacklist(spark, tmp_path, inclusive):
     got = spark.read.parquet(out)
     assert got.count() == got.distinct().count()
     assert same(got.select("user_id"), ads.detect_blacklist(recs, 5, inclusive))
+
+
+def test_upsert_is_idempotent(spark, tmp_path):
+    from clicklens.streaming import store
+    path = str(tmp_path / "store")
+    first = spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2")], "k string, v long, day string")
+    store.upsert(first, path, ["k"], "day")
+    update = spark.createDataFrame([("a", 5, "d1"), ("e", 1, "d3")], "k string, v long, day string")
+    store.upsert(update, path, ["k"], "day")
+    once = sorted(map(tuple, spark.read.parquet(path).select("k", "v", "day").collect()))
+    store.upsert(update, path, ["k"], "day")
+    twice = sorted(map(tuple, spark.read.parquet(path).select("k", "v", "day").collect()))
+    assert once == twice == [("a", 5, "d1"), ("b", 2, "d1"), ("c", 3, "d2"), ("e", 1, "d3")]
