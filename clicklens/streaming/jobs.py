@@ -38,11 +38,16 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: st
 
 
 def _persisted(fn):
-    """Run ``fn(batch_df, epoch_id)`` on a persisted micro-batch, so it is computed once."""
+    """Run ``fn(batch_df, epoch_id)`` on a persisted micro-batch, so it is computed once.
+
+    Micro-batches without rows (such as those that only advance a watermark)
+    change nothing and are skipped.
+    """
     def run(batch_df: DataFrame, epoch_id: int) -> None:
         batch_df.persist()
         try:
-            fn(batch_df, epoch_id)
+            if not batch_df.isEmpty():
+                fn(batch_df, epoch_id)
         finally:
             batch_df.unpersist()
     return run
