@@ -7,7 +7,6 @@ after the input tables; the tests compare the job with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clicklens.operators import ads
 from clicklens.operators import blacklist as bl

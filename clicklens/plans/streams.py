@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.plans.adclicks import (AD_LOG_INGEST_SQL, AD_USER_DAILY_CLICKS_SQL, CLICK_BUCKETS_SQL,
-                                      DETECT_BLACKLIST_SQL, ENFORCE_BLACKLIST_SQL, ENFORCE_CTE, RECORDS_CTE,
-                                      TOP_ADS_CTE, TOP_ADS_PER_AREA_SQL)
+from clicklens.plans.adclicks import (AD_LOG_INGEST_SQL as INGESTED_RECORDS_SQL, AD_USER_DAILY_CLICKS_SQL,
+                                      CLICK_BUCKETS_SQL, DETECT_BLACKLIST_SQL, ENFORCE_BLACKLIST_SQL, ENFORCE_CTE,
+                                      RECORDS_CTE, TOP_ADS_CTE, TOP_ADS_PER_AREA_SQL)
 from clicklens.session import new_work_dir
 from clicklens.sources.tables import table_path
 from clicklens.streaming import blacklist as loop
@@ -23,6 +23,7 @@ from clicklens.streaming.store import read_store
 
 DRAIN = {"availableNow": True}
 
+AD_LOG_INGEST_SQL = INGESTED_RECORDS_SQL
 STREAM_AD_USER_DAILY_CLICKS_SQL = AD_USER_DAILY_CLICKS_SQL
 STREAM_DETECT_BLACKLIST_SQL = DETECT_BLACKLIST_SQL
 STREAM_TOP_ADS_PER_AREA_SQL = TOP_ADS_PER_AREA_SQL

@@ -11,24 +11,16 @@ tasks sharing a range share that work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicklens.functions.ids import is_click
 from clicklens.operators.actions import category_events
 from clicklens.operators.categories import _kind_counts, category_order
-from clicklens.operators.joins import bounded_broadcast, small_table
+from clicklens.operators.joins import small_table
 from clicklens.operators.ranking import top_n_per_group
 from clicklens.operators.sessions import DEFAULT_BUCKET_SECONDS, dwell_times, transitions
-from clicklens.plans.conditions import parse_task_conditions, range_days, task_days, task_hops
-from clicklens.sources.tables import read_actions, read_table
-
-
-def _conditions(spark: SparkSession, base: str, task_id: str | None) -> DataFrame:
-    conds = read_table(spark, base, "task_conditions")
-    if task_id is not None:
-        conds = conds.where(F.col("task_id") == task_id)
-    return parse_task_conditions(conds)
+from clicklens.plans.conditions import range_days, task_days, task_hops
 
 
 def _day(col: str = "date"):
