@@ -191,16 +191,17 @@ def click_buckets(records: DataFrame, bucket_seconds: int = 10) -> DataFrame:
 
 
 def click_trend(records: DataFrame, window_seconds: int = 60, slide_seconds: int = 10,
-                bucket_seconds: int = 10) -> DataFrame:
-    """Clicks per bucket inside each sliding event-time window.
-
-    When window and slide are multiples of the bucket, every record of a bucket
-    lies in the same windows, so buckets are counted first and each bucket row
-    is then copied into its ``window / slide`` windows. Otherwise the records
-    are assigned to windows with ``window()`` directly.
+                bucket_seconds: int = 10, window_col: str = "event_time") -> DataFrame:
+    """Clicks per event-time bucket inside each sliding window of ``window_col``.
+
+    With event-time windows whose length and slide are multiples of the
+    bucket, every record of a bucket lies in the same windows, so buckets are
+    counted first and each bucket row is then copied into its
+    ``window / slide`` windows. Otherwise (or with ``window_col="arrival_time"``)
+    the records are assigned to windows with ``window()`` directly.
     """
-    if window_seconds % bucket_seconds or slide_seconds % bucket_seconds:
-        w = F.window("event_time", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    if window_col != "event_time" or window_seconds % bucket_seconds or slide_seconds % bucket_seconds:
+        w = F.window(window_col, f"{window_seconds} seconds", f"{slide_seconds} seconds")
         b = bucket_time(F.unix_millis("event_time"), bucket_seconds).alias("bucket")
         return (records.groupBy(w.alias("w"), b).agg(F.count(F.lit(1)).alias("clicks"))
                 .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

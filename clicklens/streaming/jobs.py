@@ -89,7 +89,7 @@ def run_ad_user_daily_clicks(raw: DataFrame, store_path: str, checkpoint: str,
     counts = ads.ad_user_daily_clicks(record_stream(raw, dedupe_delay))
 
     def write(batch_df, _epoch):
-        store.upsert(batch_df, store_path, ["date", "ad_id", "user_id"], "date")
+        store.write_counters(batch_df, store_path, ["date", "ad_id", "user_id"], "date")
 
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 
@@ -107,11 +107,7 @@ def run_detect_blacklist(raw: DataFrame, blacklist_path: str, checkpoint: str, t
 
     def write(batch_df, _epoch):
         over = F.col("clicks") >= threshold if inclusive else F.col("clicks") > threshold
-        flagged = batch_df.where(over).select("user_id").distinct()
-        current = store.read_store(batch_df.sparkSession, blacklist_path, flagged.schema)
-        if current is not None:
-            flagged = store.materialize(flagged.join(current, "user_id", "left_anti"))
-        flagged.write.mode("append").parquet(blacklist_path)
+        store.add_to_blacklist(batch_df.where(over), blacklist_path)
 
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 
@@ -170,7 +166,7 @@ def run_top_ads_per_area(raw: DataFrame, totals_path: str, ranking_path: str, ch
         totals = store.read_store(spark, totals_path, batch_df.schema).join(touched, "date", "left_semi")
         ranked = ads.rank_area_ads(totals, n)
         out = ranked if shape is None else ads.ads_json(ranked, shape)
-        store.overwrite_partitions(store.materialize(out), ranking_path, "date")
+        store.write_snapshot(out, ranking_path, "date")
 
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 

@@ -61,3 +61,34 @@ def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: st
             .join(updates.select(*keys), list(keys), "left_anti"))
     merged = materialize(kept.unionByName(updates))
     overwrite_partitions(merged, path, partition_col)
+
+
+def write_counters(counts: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
+    """Keep running totals: set the absolute values of ``counts`` in the counter store."""
+    upsert(counts, path, keys, partition_col)
+
+
+def write_snapshot(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace the snapshot values of every partition (such as a day) that ``df`` covers."""
+    overwrite_partitions(materialize(df), path, partition_col)
+
+
+def read_blacklist(spark: SparkSession, path: str) -> DataFrame:
+    """The stored blacklist (column ``user_id``), read afresh so outside edits count."""
+    stored = read_store(spark, path)
+    if stored is None:
+        return spark.createDataFrame([], "user_id string")
+    return stored.select("user_id")
+
+
+def add_to_blacklist(users: DataFrame, path: str) -> None:
+    """Append users (column ``user_id``) not yet on the stored blacklist, each once.
+
+    The new users are anti-joined against the stored list and materialized
+    before the append, so a retried micro-batch adds nobody twice.
+    """
+    spark = users.sparkSession
+    new = users.select("user_id").distinct()
+    if exists(spark, path):
+        new = materialize(new.join(read_blacklist(spark, path), "user_id", "left_anti"))
+    new.write.mode("append").parquet(path)

@@ -151,3 +151,11 @@ def test_task_id_tag_is_one_value_per_run(spark):
     tagged = with_task_id(actions_df(spark))
     assert tagged.select("task_id").distinct().count() == 1
     assert with_task_id(actions_df(spark), "t1").first().task_id == "t1"
+
+
+def test_trend_by_arrival_window_counts_each_record_six_times(spark):
+    r = _records(spark)
+    by_arrival = ads.click_trend(r, 60, 10, 10, window_col="arrival_time")
+    assert by_arrival.agg(F.sum("clicks")).first()[0] == 6 * 9
+    general = ads.click_trend(r, 60, 15, 10)
+    assert general.agg(F.sum("clicks")).first()[0] == 4 * 9
