@@ -9,23 +9,15 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
-
-    Meant for small side tables derived from configuration (task ranges, path
-    hops) whose size Spark cannot estimate before running. The check reads at
-    most ``max_rows + 1`` rows; a larger table is left to Spark's own choice.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def small_table(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Cache a small derived table once, check its size and broadcast it when it fits.
 
-    Later uses read the cached rows instead of recomputing the scan they came
-    from; lost cache blocks are recomputed from the lineage.
+    Meant for side tables derived from configuration or from aggregates (task
+    day ranges, path hops, banned users) whose size Spark cannot estimate
+    before running. The check reads at most ``max_rows + 1`` rows; a larger
+    table is left to Spark's own join choice. Later uses read the cached rows
+    instead of recomputing the scan they came from; lost cache blocks are
+    recomputed from the lineage.
     """
     df = df.persist()
     if df.limit(max_rows + 1).count() <= max_rows:
