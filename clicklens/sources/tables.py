@@ -31,3 +31,14 @@ def read_actions(spark: SparkSession, base: str, table: str | None = None,
 
 def read_ads_log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "ads_log")
+
+
+def read_ad_records(spark: SparkSession, path: str) -> DataFrame:
+    """Click records already parsed and de-duplicated by the ingest stream.
+
+    The ad operators take these directly, skipping the parse and the
+    de-duplicating shuffle of the raw topic.
+    """
+    from clicklens.operators.ads import RECORD_COLUMNS
+
+    return spark.read.parquet(path).select(*RECORD_COLUMNS)

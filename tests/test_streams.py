@@ -107,3 +107,10 @@ def test_upsert_is_idempotent(spark, tmp_path):
     store.upsert(update, path, ["k"], "day")
     twice = sorted(map(tuple, spark.read.parquet(path).select("k", "v", "day").collect()))
     assert once == twice == [("a", 5, "d1"), ("b", 2, "d1"), ("c", 3, "d2"), ("e", 1, "d3")]
+
+
+def test_ingested_records_feed_the_batch_operators(spark, tmp_path):
+    from clicklens.sources.tables import read_ad_records
+    rec, bad, ck = str(tmp_path / "rec"), str(tmp_path / "bad"), str(tmp_path / "ck")
+    recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_ad_log_ingest(r, rec, bad, ck, {"availableNow": True}))
+    assert same(ads.ad_user_daily_clicks(read_ad_records(spark, rec)), ads.ad_user_daily_clicks(recs))
