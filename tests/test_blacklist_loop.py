@@ -91,6 +91,9 @@ def write_topic_files(lines, folder, groups):
             "line": pa.array([r[3] for r in part], pa.string()),
         })
         pq.write_table(table, path)
+        # A file stream takes new files in modification-time order; files written
+        # within the same instant would otherwise be taken in any order.
+        os.utime(path, (1_700_000_000 + 10 * k, 1_700_000_000 + 10 * k))
 
 
 @pytest.mark.parametrize("groups", [[range(0, 12)], [range(0, 3), range(3, 7), range(7, 12)]])

@@ -38,3 +38,12 @@ def test_batch_job_on_odd_rows(spark, name):
         pytest.skip("no odd tables next to the scale folders")
     fn, sql = WITH_SQL[name]
     assert_same(fn(spark, odd), duck(odd), sql)
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS_WITH_SQL))
+def test_stream_final_state_on_odd_rows(spark, name):
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables next to the scale folders")
+    fn, sql = STREAMS_WITH_SQL[name]
+    assert_same(fn(spark, odd), duck(odd), sql)
