@@ -45,11 +45,12 @@ def _action_ms(actions: DataFrame) -> DataFrame:
 
 
 def next_actions(actions: DataFrame, keys: Sequence[str] = ("session_id",),
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS, carry: str | None = None) -> DataFrame:
     """Every action with the time and page of the next action of its session.
 
     Output: ``*keys, page_id, action_ms, next_ms, next_page``; the next columns
-    are null on a session's last action.
+    are null on a session's last action. With ``carry``, that column and its
+    value on the next action (``next_<carry>``) come along too.
 
     The window runs per (session, time bucket). To pair the last action of a
     bucket with the first action of the session's next non-empty bucket, that
@@ -58,22 +59,29 @@ def next_actions(actions: DataFrame, keys: Sequence[str] = ("session_id",),
     the full action set is needed and one sort serves the whole session.
     """
     keys = list(keys)
+    extra = [carry] if carry else []
     step = bucket_seconds * 1000
     base = (_action_ms(actions)
-            .select(*keys, "page_id", "_ms", F.floor(F.col("_ms") / F.lit(step)).alias("_bucket")))
-    firsts = base.groupBy(*keys, "_bucket").agg(F.min(_order_key()).alias("_first"))
+            .select(*keys, "page_id", "_ms", *extra, F.floor(F.col("_ms") / F.lit(step)).alias("_bucket")))
+    first_aggs = [F.min(_order_key()).alias("_first")]
+    if carry:
+        first_aggs.append(F.min_by(carry, _order_key()).alias("_first_carry"))
+    firsts = base.groupBy(*keys, "_bucket").agg(*first_aggs)
     by_bucket = Window.partitionBy(*keys).orderBy("_bucket")
     markers = (firsts.withColumn("_prev", F.lag("_bucket").over(by_bucket))
                .where(F.col("_prev").isNotNull())
                .select(*keys, _key_page("_first").alias("page_id"), _key_ms("_first").alias("_ms"),
+                       *([F.col("_first_carry").alias(carry)] if carry else []),
                        F.col("_prev").alias("_bucket"), F.lit(True).alias("_marker")))
     rows = base.withColumn("_marker", F.lit(False)).unionByName(markers)
     w = Window.partitionBy(*keys, "_bucket").orderBy("_ms", "page_id", "_marker")
-    return (rows.select(*keys, "page_id", "_ms", "_marker",
-                        F.lead("_ms").over(w).alias("next_ms"),
-                        F.lead("page_id").over(w).alias("next_page"))
+    nexts = [F.lead("_ms").over(w).alias("next_ms"), F.lead("page_id").over(w).alias("next_page")]
+    if carry:
+        nexts.append(F.lead(carry).over(w).alias(f"next_{carry}"))
+    return (rows.select(*keys, "page_id", "_ms", *extra, "_marker", *nexts)
             .where(~F.col("_marker"))
-            .select(*keys, "page_id", F.col("_ms").alias("action_ms"), "next_ms", "next_page"))
+            .select(*keys, "page_id", F.col("_ms").alias("action_ms"), "next_ms", "next_page",
+                    *(extra + [f"next_{carry}"] if carry else [])))
 
 
 def transitions(actions: DataFrame, keys: Sequence[str] = ("session_id",),

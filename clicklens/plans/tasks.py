@@ -4,9 +4,10 @@ page flow and page dwell, each over the task's date range.
 All tasks run in one plan. The action log is pre-aggregated per filing day
 where the result allows it (category counts, page visits), so its size no
 longer matters when the days are summed per task. Session-ordered results
-(transitions, dwell) depend on which rows a range keeps, so the rows are
-tagged with their range and the session window runs per (range, session);
-tasks sharing a range share that work.
+(transitions, dwell) depend on which rows a range keeps: sessions filed on a
+single day come from one global session order, aggregated per day; only the
+rows of multi-day sessions are tagged with each range that keeps them and
+ordered per (range, session). Tasks sharing a range share that work.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from clicklens.operators.actions import category_events
 from clicklens.operators.categories import _kind_counts, category_order
 from clicklens.operators.joins import small_table
 from clicklens.operators.ranking import top_n_per_group
-from clicklens.operators.sessions import DEFAULT_BUCKET_SECONDS, dwell_times, transitions
+from clicklens.operators.sessions import DEFAULT_BUCKET_SECONDS, dwell_times, next_actions, transitions
 from clicklens.plans.conditions import range_days, task_days, task_hops
 
 
@@ -35,12 +36,6 @@ def _task_range_map(tdays: DataFrame) -> DataFrame:
     return tdays.select("task_id", "range_id").distinct()
 
 
-def _range_rows(actions: DataFrame, rdays: DataFrame, cols: list[str]) -> DataFrame:
-    """Action rows tagged with every range that keeps them (joined on the raw day text)."""
-    keyed = rdays.select("range_id", F.date_format("date", "yyyy-MM-dd").alias("date"))
-    return actions.select("date", *cols).join(small_table(keyed), "date", "inner")
-
-
 def _range_category_top(actions: DataFrame, parsed: DataFrame, n: int):
     daily = small_table(_kind_counts(category_events(actions, keep=("date",)), "date", "category_id")
                         .withColumn("date", _day()))
@@ -99,6 +94,40 @@ def _decimal_text(x):
     return F.when(s.contains("E"), plain).otherwise(s)
 
 
+def _multi_day_sessions(actions: DataFrame) -> DataFrame:
+    """Sessions whose rows were filed on more than one day (crossing midnight, or filed late)."""
+    per_day = actions.select("session_id", "date").distinct()
+    return small_table(per_day.groupBy("session_id").agg(F.count(F.lit(1)).alias("days"))
+                       .where(F.col("days") > 1).select("session_id"))
+
+
+def _range_keys(rdays: DataFrame) -> DataFrame:
+    return small_table(rdays.select("range_id", F.date_format("date", "yyyy-MM-dd").alias("date")))
+
+
+def _split_sessions(actions: DataFrame, rdays: DataFrame, bucket_seconds: int):
+    """Session successors for every date range, without copying every row per range.
+
+    A date range keeps all or none of the rows of a session filed on a single
+    day, so for those sessions each range's successor pairs are the pairs of
+    one global session order, kept by the pair's day; they are aggregated per
+    day first and only the small aggregates meet the ranges. Only the rows of
+    multi-day sessions are copied per overlapping range and ordered again.
+
+    Returns ``(single, multi)``: global successor rows of single-day sessions
+    (with ``date``), and the rows of multi-day sessions tagged with each
+    ``range_id`` that keeps them.
+    """
+    rows = actions.select("session_id", "page_id", "action_time", "date")
+    multi_ids = _multi_day_sessions(rows)
+    keyed = _range_keys(rdays)
+    single = (next_actions(rows, ["session_id"], bucket_seconds, carry="date")
+              .where(F.col("next_ms").isNotNull())
+              .join(multi_ids, "session_id", "left_anti"))
+    multi = rows.join(multi_ids, "session_id", "left_semi").join(keyed, "date", "inner")
+    return single, multi, keyed
+
+
 def page_flow(actions: DataFrame, parsed: DataFrame,
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per task: single-hop conversion of each hop of its path over the rows its range keeps."""
@@ -108,10 +137,16 @@ def page_flow(actions: DataFrame, parsed: DataFrame,
     rdays = range_days(tdays)
     hops = _task_range_map(tdays).join(task_hops(parsed), "task_id")
     range_hops = small_table(hops.select("range_id", "from_page", "to_page").distinct())
-    rows = _range_rows(actions, rdays, ["session_id", "page_id", "action_time"])
-    pairs = (transitions(rows, keys=["session_id", "range_id"], bucket_seconds=bucket_seconds)
+    single, multi, keyed = _split_sessions(actions, rdays, bucket_seconds)
+    single_counts = (single.groupBy("date", F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
+                     .agg(F.count(F.lit(1)).alias("n"))
+                     .join(keyed, "date", "inner")
+                     .select("range_id", "from_page", "to_page", "n"))
+    multi_counts = (transitions(multi, keys=["session_id", "range_id"], bucket_seconds=bucket_seconds)
+                    .groupBy("range_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (single_counts.unionByName(multi_counts)
              .join(range_hops, ["range_id", "from_page", "to_page"], "left_semi")
-             .groupBy("range_id", "from_page", "to_page").agg(F.count(F.lit(1)).alias("transitions")))
+             .groupBy("range_id", "from_page", "to_page").agg(F.sum("n").cast("long").alias("transitions")))
     visits = (daily_pages.join(rdays, "date")
               .groupBy("range_id", F.col("page_id").alias("from_page"))
               .agg(F.sum("n").cast("long").alias("visits")))
@@ -130,10 +165,17 @@ def page_dwell_by_task(actions: DataFrame, parsed: DataFrame,
     """Per task and page: mean dwell (truncated ms) over the rows its range keeps."""
     days = small_table(actions.select("date").distinct().withColumn("date", _day()))
     tdays = _task_ranges(parsed, days)
-    rows = _range_rows(actions, range_days(tdays), ["session_id", "page_id", "action_time"])
-    dwell = (dwell_times(rows, keys=["session_id", "range_id"], bucket_seconds=bucket_seconds)
+    single, multi, keyed = _split_sessions(actions, range_days(tdays), bucket_seconds)
+    single_sums = (single.groupBy("date", "page_id")
+                   .agg(F.sum(F.col("next_ms") - F.col("action_ms")).alias("s"), F.count(F.lit(1)).alias("n"))
+                   .join(keyed, "date", "inner")
+                   .select("range_id", "page_id", "s", "n"))
+    multi_sums = (dwell_times(multi, keys=["session_id", "range_id"], bucket_seconds=bucket_seconds)
+                  .groupBy("range_id", "page_id")
+                  .agg(F.sum("dwell_ms").alias("s"), F.count(F.lit(1)).alias("n")))
+    dwell = (single_sums.unionByName(multi_sums)
              .groupBy("range_id", "page_id")
-             .agg(F.sum("dwell_ms").alias("s"), F.count(F.lit(1)).alias("n"))
+             .agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
              .select("range_id", "page_id", F.expr("s div n").alias("avg_dwell_ms")))
     out = _task_range_map(tdays).join(dwell, "range_id").select("task_id", "page_id", "avg_dwell_ms")
     return out.withColumn("line", F.concat(F.col("page_id").cast("string"), F.lit("="),
