@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clicklens.plans.adclicks import (AD_LOG_INGEST_SQL as INGESTED_RECORDS_SQL, AD_USER_DAILY_CLICKS_SQL,
                                       CLICK_BUCKETS_SQL, DETECT_BLACKLIST_SQL, ENFORCE_BLACKLIST_SQL, ENFORCE_CTE,
-                                      RECORDS_CTE, TOP_ADS_CTE, TOP_ADS_PER_AREA_SQL)
+                                      LATE_CLICK_REPORT_SQL, RECORDS_CTE, TOP_ADS_CTE, TOP_ADS_PER_AREA_SQL)
 from clicklens.session import new_work_dir
 from clicklens.sources.tables import table_path
 from clicklens.streaming import blacklist as loop
@@ -29,6 +29,7 @@ STREAM_DETECT_BLACKLIST_SQL = DETECT_BLACKLIST_SQL
 STREAM_TOP_ADS_PER_AREA_SQL = TOP_ADS_PER_AREA_SQL
 STREAM_CLICK_BUCKETS_SQL = CLICK_BUCKETS_SQL
 STREAM_ENFORCE_BLACKLIST_SQL = ENFORCE_BLACKLIST_SQL
+STREAM_LATE_CLICK_REPORT_SQL = LATE_CLICK_REPORT_SQL
 
 BLACKLIST_STREAM_JOB_SQL = f"""
 WITH {ENFORCE_CTE}
@@ -125,6 +126,12 @@ def stream_click_buckets(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/totals").select("bucket", "clicks")
 
 
+
+def stream_late_click_report(spark: SparkSession, base: str) -> DataFrame:
+    work = new_work_dir(spark, "late_click_report")
+    _drain(jobs.run_late_click_report(_stream(spark, base), f"{work}/report", f"{work}/checkpoint", DRAIN))
+    return spark.read.parquet(f"{work}/report").select("date", "clicks", "late_clicks", "max_delay_ms")
+
 def ad_click_trend_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "arrival_click_trend")
     _drain(jobs.run_arrival_click_trend(_stream(spark, base), f"{work}/trend", f"{work}/checkpoint",

@@ -144,6 +144,26 @@ def run_area_city_ad_counters(raw: DataFrame, prior: DataFrame, store_path: str,
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 
 
+
+def run_late_click_report(raw: DataFrame, store_path: str, checkpoint: str, trigger: dict | None = None,
+                          dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+    """Per event day: clicks, clicks that arrived after their UTC day ended, and the largest delay.
+
+    Lets operators watch lateness while the topic is consumed. Spark's state
+    keeps one row per event day; each micro-batch upserts the absolute values
+    of the days it touched into a store partitioned by month, so a year of
+    days is twelve partitions. No watermark on event time: a click however
+    late still counts for its day.
+    """
+    report = ads.late_click_report(record_stream(raw, dedupe_delay))
+
+    def write(batch_df, _epoch):
+        store.upsert(batch_df.withColumn("month", F.date_format("date", "yyyy-MM")), store_path,
+                     ["date"], "month")
+
+    return _start(report, checkpoint, trigger, batch_fn=_persisted(write))
+
+
 # --- rankings -----------------------------------------------------------------
 
 def run_top_ads_per_area(raw: DataFrame, totals_path: str, ranking_path: str, checkpoint: str,

@@ -65,6 +65,7 @@ STREAMS_WITH_SQL = {
     "stream_detect_blacklist": (streams.stream_detect_blacklist, streams.STREAM_DETECT_BLACKLIST_SQL),
     "stream_top_ads_per_area": (streams.stream_top_ads_per_area, streams.STREAM_TOP_ADS_PER_AREA_SQL),
     "stream_click_buckets": (streams.stream_click_buckets, streams.STREAM_CLICK_BUCKETS_SQL),
+    "stream_late_click_report": (streams.stream_late_click_report, streams.STREAM_LATE_CLICK_REPORT_SQL),
     "stream_enforce_blacklist": (streams.stream_enforce_blacklist, streams.STREAM_ENFORCE_BLACKLIST_SQL),
     "blacklist_stream_job": (streams.blacklist_stream_job, streams.BLACKLIST_STREAM_JOB_SQL),
     "area_city_ad_stream_job": (streams.area_city_ad_stream_job, streams.AREA_CITY_AD_STREAM_JOB_SQL),

@@ -57,6 +57,13 @@ def test_click_buckets(spark, tmp_path):
     assert same(spark.read.parquet(out).select("bucket", "clicks"), ads.click_buckets(recs, 10))
 
 
+
+def test_late_click_report(spark, tmp_path):
+    out, ck = str(tmp_path / "late"), str(tmp_path / "ck")
+    recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_late_click_report(r, out, ck, {"availableNow": True}))
+    got = spark.read.parquet(out).select("date", "clicks", "late_clicks", "max_delay_ms")
+    assert same(got, ads.late_click_report(recs))
+
 def test_arrival_trend_counts_each_record_in_six_windows(spark, tmp_path):
     out, ck = str(tmp_path / "w"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_arrival_click_trend(r, out, ck,
