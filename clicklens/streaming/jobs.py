@@ -6,11 +6,19 @@ stream (see ``source.read_ad_stream``), with its checkpoint in
 example ``{"processingTime": "5 seconds"}`` for a long-running job, or
 ``{"availableNow": True}`` to drain what is there and stop). The functions
 return the started query.
+
+A stateful stream keeps as many state partitions as
+``spark.sql.shuffle.partitions`` said when its checkpoint was created, for
+the life of that checkpoint. Start new jobs inside ``state_partitions`` to
+size that number for the cluster rather than for the session's batch work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +28,23 @@ from clicklens.streaming import store
 from clicklens.streaming.source import DEFAULT_DEDUPE_DELAY, parsed_stream, record_stream
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """Streams started inside this block keep ``n`` state partitions.
+
+    Spark copies the session's settings when a query starts and records the
+    partition count in the checkpoint at the first micro-batch; restarts
+    reuse the recorded count. The session's own setting is restored on exit.
+    """
+    previous = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, previous)
 
 
 def _start(df: DataFrame, checkpoint: str, trigger: dict | None, output_mode: str = "update",

@@ -1,5 +1,7 @@
 """Stream jobs stopped and restarted over growing topic files end where the batch jobs are."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +66,33 @@ def test_late_click_report(spark, tmp_path):
     got = spark.read.parquet(out).select("date", "clicks", "late_clicks", "max_delay_ms")
     assert same(got, ads.late_click_report(recs))
 
+
+def test_state_partitions_are_fixed_in_the_checkpoint(spark, tmp_path):
+    out, ck = str(tmp_path / "b"), str(tmp_path / "ck")
+    before = spark.conf.get(jobs.SHUFFLE_PARTITIONS)
+    assert before != "3"
+    starts = []
+
+    def start(raw):
+        # Only the first run sets the count; the restart runs with the session's own setting.
+        def run():
+            return jobs.run_click_buckets(raw, out, ck, 10, {"availableNow": True})
+
+        starts.append(raw)
+        if len(starts) > 1:
+            return run()
+        with jobs.state_partitions(spark, 3):
+            return run()
+
+    recs = _drain_twice(spark, tmp_path, start)
+    assert spark.conf.get(jobs.SHUFFLE_PARTITIONS) == before
+    offsets = sorted((tmp_path / "ck" / "offsets").glob("[0-9]*"), key=lambda f: int(f.name))
+    assert offsets
+    for f in offsets:
+        meta = json.loads(f.read_text().splitlines()[1])
+        assert meta["conf"][jobs.SHUFFLE_PARTITIONS] == "3"
+    assert same(spark.read.parquet(out).select("bucket", "clicks"), ads.click_buckets(recs, 10))
+
 def test_arrival_trend_counts_each_record_in_six_windows(spark, tmp_path):
     out, ck = str(tmp_path / "w"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_arrival_click_trend(r, out, ck,
