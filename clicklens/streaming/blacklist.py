@@ -27,6 +27,7 @@ over-limit click.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,23 +136,29 @@ def process_batch(records: DataFrame, epoch: int, root: str, initial: DataFrame
     new_bans = store.materialize(
         running.where(over(F.col("total"))).groupBy("user_id").agg(F.min("batch_id").alias("banned_batch")))
 
-    admitted = store.materialize(
-        eligible.join(new_bans, "user_id", "left")
-        .where(F.col("banned_batch").isNull() | (F.col("batch_id") <= F.col("banned_batch")))
-        .drop("banned_batch"))
-
-    updates = (admitted.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-               .join(base, key, "left")
-               .select("ad_id", "user_id",
-                       (F.coalesce("base", F.lit(0)) + F.col("n")).alias("clicks"),
-                       F.coalesce("base", F.lit(0)).alias("prev_clicks"),
-                       F.lit(epoch).cast("long").alias("epoch"), "date"))
-    store.upsert(updates, counts_path, key, "date")
-
-    store.overwrite_partitions(new_bans.withColumn("epoch", F.lit(epoch).cast("long")),
-                               _path(root, "bans"), "epoch")
-    store.overwrite_partitions(admitted.select(*ADMITTED_COLUMNS).withColumn("epoch", F.lit(epoch).cast("long")),
-                               _path(root, "admitted"), "epoch")
+    # Both inputs are already cut from the stores, so a lost executor recomputes
+    # these rows from reliable checkpoints; persisting only avoids doing it twice.
+    admitted = (eligible.join(new_bans, "user_id", "left")
+                .where(F.col("banned_batch").isNull() | (F.col("batch_id") <= F.col("banned_batch")))
+                .drop("banned_batch")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+
+    try:
+        updates = (admitted.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+                   .join(base, key, "left")
+                   .select("ad_id", "user_id",
+                           (F.coalesce("base", F.lit(0)) + F.col("n")).alias("clicks"),
+                           F.coalesce("base", F.lit(0)).alias("prev_clicks"),
+                           F.lit(epoch).cast("long").alias("epoch"), "date"))
+        store.upsert(updates, counts_path, key, "date")
+
+        store.overwrite_partitions(new_bans.withColumn("epoch", F.lit(epoch).cast("long")),
+                                   _path(root, "bans"), "epoch")
+        store.overwrite_partitions(admitted.select(*ADMITTED_COLUMNS)
+                                   .withColumn("epoch", F.lit(epoch).cast("long")),
+                                   _path(root, "admitted"), "epoch")
+    finally:
+        admitted.unpersist()
 
 
 def run_blacklist_loop(raw: DataFrame, root: str, checkpoint: str, initial_path: str | None = None,
