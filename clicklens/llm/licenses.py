@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.text import ascii_lower, shingles
+from clicklens.llm.text import ascii_lower
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-PAIR = 2
 MIN_COVERAGE = 0.85
 # Words that may be put in or left out between two matching parts.
 DRIFT = 2
@@ -49,18 +48,23 @@ def license_words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def word_pairs(tokens: Column) -> Column:
+    """Every word with the next one, in text order."""
+    n = F.greatest(F.size(tokens) - 1, F.lit(0))
+    return F.arrays_zip(F.slice(tokens, F.lit(1), n).alias("one"), F.slice(tokens, F.lit(2), n).alias("two"))
+
+
 def template_pairs(spark: SparkSession, phrases: dict[str, str], statements: dict[str, str]) -> DataFrame:
-    """One row per word pair of every template: its hash, its words, its place and the template's data."""
+    """One row per word pair of every template: the pair, its hash, its place and the template's data."""
     rows = [(i, label, exact, text.split(" "))
             for i, (text, label, exact) in enumerate([(t, n, True) for t, n in phrases.items()]
                                                      + [(t, n, False) for t, n in statements.items()])]
-    if any(not PAIR <= len(r[3]) <= 64 for r in rows):
+    if any(not 2 <= len(r[3]) <= 64 for r in rows):
         raise ValueError("a template needs 2 to 64 words")
-    templates = spark.createDataFrame(rows, "template int, label string, exact boolean, template_words array<string>")
-    return templates.select(
-        "template", "label", "exact", (F.size("template_words") - 1).alias("n_pairs"),
-        F.posexplode(shingles(F.col("template_words"), PAIR)).alias("at", "pair"), "template_words").withColumn(
-        "pair_words", F.slice("template_words", F.col("at") + 1, PAIR)).drop("template_words")
+    templates = spark.createDataFrame(rows, "template int, label string, exact boolean, tokens array<string>")
+    return templates.select("template", "label", "exact", (F.size("tokens") - 1).alias("n_pairs"),
+                            F.posexplode(word_pairs(F.col("tokens"))).alias("at", "template_pair")).withColumn(
+        "hash", F.xxhash64("template_pair.one", "template_pair.two"))
 
 
 def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
@@ -73,9 +77,9 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """
     places = template_pairs(docs.sparkSession, phrases, statements)
     tokens = docs.select("doc_id", license_words(F.col("text")).alias("tokens"))
-    found = (tokens.select("doc_id", "tokens", F.posexplode(shingles(F.col("tokens"), PAIR)).alias("position", "pair"))
-             .join(F.broadcast(places), "pair")
-             .filter(F.slice("tokens", F.col("position") + 1, PAIR) == F.col("pair_words")))
+    found = (tokens.select("doc_id", F.posexplode(word_pairs(F.col("tokens"))).alias("position", "pair"))
+             .withColumn("hash", F.xxhash64("pair.one", "pair.two"))
+             .join(F.broadcast(places), "hash").filter(F.col("pair") == F.col("template_pair")))
     template = ["doc_id", "template", "label", "exact", "n_pairs"]
     diagonals = found.groupBy(*template, (F.col("position") - F.col("at")).alias("diagonal")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at"))).alias("covered"))
