@@ -1,10 +1,10 @@
 """Removing lines that resemble an earlier line of the corpus.
 
-A line is the set of its lower-cased five-word shingles. An exact set-similarity join finds
-every pair of lines with a Jaccard similarity of at least ``MIN_SIMILARITY``:
-shingles are ordered from rare to frequent, and two similar lines must share one
-of their first few, have similar lengths and enough words left after the
-shared one. What passes these filters is compared in full.
+A line is the set of its lower-cased five-word shingles. An exact set-similarity
+join finds every pair of lines with a Jaccard similarity of at least
+``MIN_SIMILARITY``: shingles are ordered from rare to frequent, and two similar
+lines must share one of their first few, have similar lengths and enough
+shingles left after the shared one. What passes these filters is compared in full.
 """
 
 from __future__ import annotations
@@ -89,7 +89,7 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
     distinct.write.parquet(folder)
     firsts = docs.sparkSession.read.parquet(folder)
     ranks = shingle_ranks(firsts)
-    firsts = firsts.select("id", "first", rare_first(line_shingles(F.col("content")), ranks).alias("members"))
+    firsts = firsts.select("id", "first", rare_first(line_shingles(F.col("content")), ranks).alias("members")).checkpoint()
     pairs = similar_sets(firsts.select("id", "members"), threshold)
     both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
     earlier = (both.join(firsts.select(F.col("id").alias("other"), F.col("first").alias("seen")), "other")
@@ -109,10 +109,12 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> D
         F.collect_set(F.when(F.col("repeated"), F.col("line"))).alias("gone"),
         F.every("repeated").alias("all_gone"))
     kept = let(F.col("gone"), lambda gone: F.array_join(F.filter(
-        lines(F.col("text")), lambda line, i: ~F.array_contains(gone, i)), "\n"))
-    changed = docs.join(marked.filter(F.size("gone") > 0), F.col("doc_id").eqNullSafe(F.col("id")), "left")
-    return (changed.filter(~F.coalesce("all_gone", F.lit(False)))
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept)).select(docs.columns))
+        lines(F.col("row.text")), lambda line, i: ~F.array_contains(gone, i)), "\n"))
+    changed = (docs.select(F.struct("*").alias("row")).join(
+        marked.filter(F.size("gone") > 0), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+        .filter(~F.coalesce("all_gone", F.lit(False))))
+    return changed.select(*[F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias(c) if c == "text"
+                            else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_line_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -115,11 +115,13 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it, numbered by ``copy`` from 1.
 
-    Rows that share an id are taken equally often.
+    Rows that share an id are taken equally often. A ``copy`` column of ``docs`` is replaced.
     """
     taken = mix_sources(docs).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
-    repeated = docs.join(taken.filter("copies > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
-    return repeated.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    repeated = docs.select(F.struct("*").alias("row")).join(
+        taken.filter("copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return repeated.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "copy"],
+                           F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

@@ -135,9 +135,10 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     else, in the same text or another; no occurrence stays. Null texts count
     as empty. A cut may fall inside a character, so the rest is given as bytes.
     """
-    found = repeated_strings(docs).toDF("text_key", "places")
-    return (docs.join(found, F.xxhash64("text") == F.col("text_key"), "left")
-            .withColumn("cut", cut(F.coalesce("text", F.lit("")), "places")).drop("text_key", "places"))
+    rows = docs.select(F.struct("*").alias("row")).join(
+        repeated_strings(docs), F.xxhash64("row.text") == F.col("key"), "left")
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "cut"],
+                       cut(F.coalesce("row.text", F.lit("")), "places").alias("cut"))
 
 
 def document_substring_repeats(spark: SparkSession, tables: str) -> DataFrame:

@@ -118,7 +118,7 @@ def toxicity_score(text: Column, weights: np.ndarray) -> Column:
     @F.pandas_udf(DoubleType())
     def score(features: pd.Series) -> pd.Series:
         total = np.array([weights[np.asarray(f, dtype=np.int64)].sum() for f in features]) + weights[-1]
-        return pd.Series(1 / (1 + np.exp(-np.clip(total, -700, 700))))
+        return pd.Series(np.exp(-np.logaddexp(0, -total)))
 
     return score(word_features(text, len(weights) - 1))
 
