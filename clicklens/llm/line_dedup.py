@@ -57,6 +57,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     size = F.size("members")
     prefix = (size - F.ceil(size * threshold) + 1).cast("int")
     index = sets.select("id", size.alias("n"), F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
+    # Most rare shingles occur once; they go before any pairing.
+    shared_by_some = index.groupBy("shingle").count().filter("count > 1").select("shingle")
+    index = index.join(shared_by_some, "shingle").checkpoint()
     a = index.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("i").alias("ia"))
     b = index.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"))
     in_order = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
@@ -64,7 +67,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     # Nothing before the first shared word is shared, so the rest must hold the overlap.
     enough_left = (F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib"))
                    + F.least("ia", "ib") >= threshold / (1 + threshold) * (F.col("na") + F.col("nb")))
-    pairs = a.join(b, "shingle").filter(in_order & long_enough & enough_left).select("a", "b").distinct()
+    pairs = a.join(b, "shingle").filter(in_order & long_enough & enough_left).select("a", "b").distinct().checkpoint()
+    named = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
+    sets = sets.join(named, "id", "left_semi").checkpoint()
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
@@ -89,7 +94,7 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
     distinct.write.parquet(folder)
     firsts = docs.sparkSession.read.parquet(folder)
     ranks = shingle_ranks(firsts)
-    firsts = firsts.select("id", "first", rare_first(line_shingles(F.col("content")), ranks).alias("members")).checkpoint()
+    firsts = firsts.select("id", "first", rare_first(line_shingles(F.col("content")), ranks).alias("members"))
     pairs = similar_sets(firsts.select("id", "members"), threshold)
     both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
     earlier = (both.join(firsts.select(F.col("id").alias("other"), F.col("first").alias("seen")), "other")
