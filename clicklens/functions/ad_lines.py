@@ -2,8 +2,8 @@
 
 A line splits at every single space, so a doubled space gives an empty field
 and shifts the later ones. At least five fields are needed; later fields are
-ignored. The first field must be an optionally signed decimal integer that
-fits in 64 bits.
+ignored. The first field must be an optionally signed decimal integer within
+the range of timestamps.
 """
 
 from pyspark.sql import Column
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_TIME = "bad_time"
+# Timestamps count microseconds in 64 bits.
+MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def line_fields(line: str | Column = "line") -> Column:
@@ -19,9 +21,10 @@ def line_fields(line: str | Column = "line") -> Column:
 
 
 def epoch_ms_field(fields: Column) -> Column:
-    """The first field as a long, or null when it is not a signed decimal integer."""
+    """The first field as a long, or null when it is not a signed decimal integer that a timestamp can hold."""
     first = F.get(fields, 0)
-    return F.when(first.rlike("^[+-]?[0-9]+$"), first.try_cast("long"))
+    ms = first.try_cast("long")
+    return F.when(first.rlike("^[+-]?[0-9]+$") & ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)
 
 
 def parse_failure(fields: Column) -> Column:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 
 def id_tokens(col: str | Column) -> Column:
-    """The non-empty tokens of a comma-separated list, in order, repeats kept.
+    """The non-empty tokens of a comma-separated list or of an array, in order, repeats kept.
 
     Tokens are exact text (not trimmed). A null list stays null, so an empty
     list ``''`` gives an empty array while a missing list gives null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.filter(F.split(c, ",", -1), lambda t: t != F.lit(""))
+    # concat_ws leaves text as it is and joins the elements of an array.
+    return F.when(c.isNotNull(), F.filter(F.split(F.concat_ws(",", c), ",", -1), lambda t: t != F.lit("")))
 
 
 def has_empty_token(col: str | Column) -> Column:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                path: str | None = None) -> DataFrame:
-    """Drop and recreate a catalog table from ``df``; return the stored table.
+    """Replace a catalog table by the rows of ``df``; return the stored table.
 
-    With ``path`` the table's files live there (an external table), otherwise
-    in the session's warehouse.
+    The rows are written under another name first, so a failed write leaves the
+    old table as it was, and ``df`` may read the table it replaces. With
+    ``path`` the files live there (an external table); it must be a folder that
+    the old table does not use. Otherwise they live in the session's warehouse.
     """
     spark = df.sparkSession
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    written = f"{name}_{uuid.uuid4().hex}"
     if partition_by:
         # Rebalance on the partition columns: adaptive execution then sizes the
         # write tasks so each writes a few large files into few partitions,
@@ -24,7 +28,9 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
         writer = writer.partitionBy(*partition_by)
     if path:
         writer = writer.option("path", path)
-    writer.saveAsTable(name)
+    writer.saveAsTable(written)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {written} RENAME TO {name}")
     return spark.table(name)
 
 

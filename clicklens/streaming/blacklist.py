@@ -163,7 +163,7 @@ def process_batch(records: DataFrame, epoch: int, root: str, initial: DataFrame
 
 def run_blacklist_loop(raw: DataFrame, root: str, checkpoint: str, initial_path: str | None = None,
                        threshold: int = 100, inclusive: bool = True, trigger: dict | None = None,
-                       dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                       dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Start the feedback loop: drop clicks of banned users, count the rest, ban offenders.
 
     ``initial_path`` is the blacklist table (one ``user_id`` column) read again

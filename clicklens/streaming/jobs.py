@@ -81,7 +81,7 @@ def _persisted(fn):
 
 def run_ad_log_ingest(raw: DataFrame, records_path: str, quarantine_path: str, checkpoint: str,
                       trigger: dict | None = None,
-                      dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> list[StreamingQuery]:
+                      dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> list[StreamingQuery]:
     """Parse the topic into typed records, partitioned by event date, and set bad lines aside.
 
     Two queries share the source: parsed records go to ``records_path`` and
@@ -105,7 +105,7 @@ def run_ad_log_ingest(raw: DataFrame, records_path: str, quarantine_path: str, c
 
 def run_ad_user_daily_clicks(raw: DataFrame, store_path: str, checkpoint: str,
                              trigger: dict | None = None,
-                             dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                             dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Running clicks per (date, ad_id, user_id), upserted as absolute totals per micro-batch.
 
     No watermark on event time: a late click updates its own day and no key
@@ -121,7 +121,7 @@ def run_ad_user_daily_clicks(raw: DataFrame, store_path: str, checkpoint: str,
 
 def run_detect_blacklist(raw: DataFrame, blacklist_path: str, checkpoint: str, threshold: int = 100,
                          inclusive: bool = True, trigger: dict | None = None,
-                         dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                         dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Flag users whose running count per (date, ad) reaches the threshold; append each once.
 
     Only keys updated in a micro-batch are tested. New users are anti-joined
@@ -143,7 +143,7 @@ def geo_counter_day(field):
 
 def run_area_city_ad_counters(raw: DataFrame, prior: DataFrame, store_path: str, checkpoint: str,
                               trigger: dict | None = None,
-                              dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                              dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Keep ``<date>_<area>_<city>_<ad>`` -> total in a counter store, on top of prior totals.
 
     Spark's state holds the new clicks per key; each micro-batch writes
@@ -171,7 +171,7 @@ def run_area_city_ad_counters(raw: DataFrame, prior: DataFrame, store_path: str,
 
 
 def run_late_click_report(raw: DataFrame, store_path: str, checkpoint: str, trigger: dict | None = None,
-                          dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                          dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Per event day: clicks, clicks that arrived after their UTC day ended, and the largest delay.
 
     Lets operators watch lateness while the topic is consumed. Spark's state
@@ -193,7 +193,7 @@ def run_late_click_report(raw: DataFrame, store_path: str, checkpoint: str, trig
 
 def run_top_ads_per_area(raw: DataFrame, totals_path: str, ranking_path: str, checkpoint: str,
                          n: int = 3, shape: str | None = None, trigger: dict | None = None,
-                         dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                         dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Refresh the top ads of every touched day after each micro-batch.
 
     Running totals per (date, area, ad) are upserted first; the ranking of
@@ -220,7 +220,7 @@ def run_top_ads_per_area(raw: DataFrame, totals_path: str, ranking_path: str, ch
 
 def run_click_buckets(raw: DataFrame, store_path: str, checkpoint: str, bucket_seconds: int = 10,
                       trigger: dict | None = None,
-                      dedupe_delay: str = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                      dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Clicks per event-time bucket, upserted as absolute totals; nothing is dropped for lateness."""
     counts = (ads.click_buckets(record_stream(raw, dedupe_delay), bucket_seconds)
               .withColumn("day", epoch_ms_date(F.unix_millis("bucket"))))
@@ -234,7 +234,7 @@ def run_click_buckets(raw: DataFrame, store_path: str, checkpoint: str, bucket_s
 def run_arrival_click_trend(raw: DataFrame, store_path: str, checkpoint: str,
                             window: str = "60 seconds", slide: str = "10 seconds",
                             bucket_seconds: int = 10, trigger: dict | None = None,
-                            dedupe_delay: str = DEFAULT_DEDUPE_DELAY,
+                            dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY,
                             preview: bool = False) -> StreamingQuery:
     """Per sliding window of arrival time, clicks per event-time bucket.
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from clicklens import schemas
 from clicklens.operators.ads import parse_ad_lines, records_from_parsed
 
-# Redelivered copies share their arrival time, so de-duplication state only
-# has to cover this much arrival-time disorder before it is dropped.
-DEFAULT_DEDUPE_DELAY = "10 minutes"
+# By default the state remembers every record taken, so none is dropped for
+# arriving late. A delay such as "10 minutes" bounds the state instead, and drops
+# records that arrive further behind the newest one.
+DEFAULT_DEDUPE_DELAY = None
 
 
 def read_ad_stream(spark: SparkSession, path: str | None = None, fmt: str = "parquet",
@@ -41,17 +42,19 @@ def read_ad_stream(spark: SparkSession, path: str | None = None, fmt: str = "par
     return reader.format(fmt).load(path)
 
 
-def dedupe_stream(raw: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Drop redelivered rows: one row per (kafka_partition, kafka_offset) within ``delay``."""
-    return (raw.withWatermark("arrival_time", delay)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+def dedupe_stream(raw: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+    """Drop redelivered rows: one row per (kafka_partition, kafka_offset), or per such pair within ``delay``."""
+    record = ["kafka_partition", "kafka_offset"]
+    if delay is None:
+        return raw.dropDuplicates(record)
+    return raw.withWatermark("arrival_time", delay).dropDuplicatesWithinWatermark(record)
 
 
-def parsed_stream(raw: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+def parsed_stream(raw: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """De-duplicated rows with ``_fields``, ``_ms`` and ``reason`` (null when parsable)."""
     return parse_ad_lines(dedupe_stream(raw, delay))
 
 
-def record_stream(raw: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
+def record_stream(raw: DataFrame, delay: str | None = DEFAULT_DEDUPE_DELAY) -> DataFrame:
     """Parsed click records, once each; malformed lines are dropped."""
     return records_from_parsed(parsed_stream(raw, delay))
