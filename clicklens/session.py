@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes and splits skewed join partitions.
@@ -58,3 +58,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` from a reliable checkpoint, so that lost executors cost no recomputation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
