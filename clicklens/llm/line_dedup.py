@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.text import WORD, let, lines, shingles, words
-from clicklens.session import new_work_dir
+from clicklens.session import cut_lineage, new_work_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
@@ -59,7 +59,7 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     index = sets.select("id", size.alias("n"), F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
     # Most rare shingles occur once; they go before any pairing.
     shared_by_some = index.groupBy("shingle").count().filter("count > 1").select("shingle")
-    index = index.join(shared_by_some, "shingle").checkpoint()
+    index = cut_lineage(index.join(shared_by_some, "shingle"))
     a = index.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("i").alias("ia"))
     b = index.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"))
     in_order = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
@@ -67,9 +67,9 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     # Nothing before the first shared word is shared, so the rest must hold the overlap.
     enough_left = (F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib"))
                    + F.least("ia", "ib") >= threshold / (1 + threshold) * (F.col("na") + F.col("nb")))
-    pairs = a.join(b, "shingle").filter(in_order & long_enough & enough_left).select("a", "b").distinct().checkpoint()
+    pairs = cut_lineage(a.join(b, "shingle").filter(in_order & long_enough & enough_left).select("a", "b").distinct())
     named = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
-    sets = sets.join(named, "id", "left_semi").checkpoint()
+    sets = cut_lineage(sets.join(named, "id", "left_semi"))
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
