@@ -49,31 +49,53 @@ def rare_first(hashes: Column, ranks: Column) -> Column:
         .bitwiseOR(F.shiftrightunsigned(h, 18)))))
 
 
-def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """All pairs ``a``, ``b`` of ids whose ``members`` (rare first) are similar enough.
+def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of places in the index that may belong to similar lines, ``a`` the earlier one."""
+    pairs = earlier.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "first", "n", "i")]).join(later, "shingle")
+    long_enough = F.least("n", "n_a") >= threshold * F.greatest("n", "n_a")
+    # Nothing before the first shared shingle is shared, so the rest must hold the overlap.
+    enough_left = (F.least(F.col("n") - F.col("i"), F.col("n_a") - F.col("i_a")) + F.least("i", "i_a")
+                   >= threshold / (1 + threshold) * (F.col("n") + F.col("n_a")))
+    return pairs.filter((F.col("first_a") < F.col("first")) & long_enough & enough_left).select(
+        F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def _confirmed(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
+    """The ``id`` of every ``b`` whose full set is similar enough to that of an ``a``."""
+    pairs = cut_lineage(pairs)
+    named = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
+    sets = cut_lineage(contents.join(named, "id", "left_semi").select(
+        "id", F.array_distinct(line_shingles(F.col("content"))).alias("members")))
+    shared = F.size(F.array_intersect("left", "right"))
+    return cut_lineage(pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
+                       .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
+                       .filter(shared >= threshold * (F.size("left") + F.size("right") - shared))
+                       .select(F.col("b").alias("id")).distinct())
+
 
-    Expects one row per id and distinct sets.
+def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
+    """The ``id`` of every line that is similar to one with a smaller ``first``.
+
+    Expects distinct lines with ``id``, ``first`` and ``content``. One earlier
+    match is enough to settle a line. So each line is compared with the earliest
+    line under each of its rare shingles, and only lines that this leaves open
+    are compared with all others there: a large group of near copies is settled
+    by its first line instead of by all of its pairs.
     """
+    sets = contents.select("id", "first", rare_first(line_shingles(F.col("content")), shingle_ranks(contents))
+                           .alias("members"))
     size = F.size("members")
     prefix = (size - F.ceil(size * threshold) + 1).cast("int")
-    index = sets.select("id", size.alias("n"), F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
+    index = sets.select("id", "first", size.alias("n"),
+                        F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
     # Most rare shingles occur once; they go before any pairing.
     shared_by_some = index.groupBy("shingle").count().filter("count > 1").select("shingle")
     index = cut_lineage(index.join(shared_by_some, "shingle"))
-    a = index.select("shingle", F.col("id").alias("a"), F.col("n").alias("na"), F.col("i").alias("ia"))
-    b = index.select("shingle", F.col("id").alias("b"), F.col("n").alias("nb"), F.col("i").alias("ib"))
-    in_order = (F.col("na") < F.col("nb")) | ((F.col("na") == F.col("nb")) & (F.col("a") < F.col("b")))
-    long_enough = F.col("na") >= threshold * F.col("nb")
-    # Nothing before the first shared word is shared, so the rest must hold the overlap.
-    enough_left = (F.least(F.col("na") - F.col("ia"), F.col("nb") - F.col("ib"))
-                   + F.least("ia", "ib") >= threshold / (1 + threshold) * (F.col("na") + F.col("nb")))
-    pairs = cut_lineage(a.join(b, "shingle").filter(in_order & long_enough & enough_left).select("a", "b").distinct())
-    named = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
-    sets = cut_lineage(sets.join(named, "id", "left_semi"))
-    shared = F.size(F.array_intersect("left", "right"))
-    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
-            .filter(shared >= threshold * (F.size("left") + F.size("right") - shared)).select("a", "b"))
+    earliest = index.groupBy("shingle").agg(F.min(F.struct("first", "id", "n", "i")).alias("line")).select(
+        "shingle", "line.*")
+    settled = _confirmed(_candidates(earliest, index, threshold), contents, threshold)
+    still_open = index.join(settled, "id", "left_anti")
+    return settled.union(_confirmed(_candidates(index, still_open, threshold), contents, threshold))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
@@ -93,16 +115,10 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
     folder = new_work_dir(docs.sparkSession, "distinct-lines")
     distinct.write.parquet(folder)
     firsts = docs.sparkSession.read.parquet(folder)
-    ranks = shingle_ranks(firsts)
-    firsts = firsts.select("id", "first", rare_first(line_shingles(F.col("content")), ranks).alias("members"))
-    pairs = similar_sets(firsts.select("id", "members"), threshold)
-    both = pairs.union(pairs.select("b", "a")).toDF("id", "other")
-    earlier = (both.join(firsts.select(F.col("id").alias("other"), F.col("first").alias("seen")), "other")
-               .groupBy("id").agg(F.min("seen").alias("seen")))
-    starts = firsts.select("id", "first").join(earlier, "id", "left").select(
-        "id", F.when(F.col("seen") < F.col("first"), F.col("seen")).otherwise(F.col("first")).alias("start"))
-    return placed.select("id", "place").join(starts, "id").select(
-        "place.doc_id", "place.line", (F.col("place") > F.col("start")).alias("repeated"))
+    matched = later_matches(firsts, threshold).withColumn("matched", F.lit(True))
+    known = firsts.select("id", "first").join(matched, "id", "left")
+    return placed.select("id", "place").join(known, "id").select("place.doc_id", "place.line", (
+        F.coalesce("matched", F.lit(False)) | (F.col("place") > F.col("first"))).alias("repeated"))
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
