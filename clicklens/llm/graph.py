@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicklens.session import cut_lineage
+from clicklens.llm.stored import stored
 
 
 def _toward_minimum(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -31,9 +31,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     rounds grows with the logarithm of the component size, and no group is
     gathered in one task. Nodes that are their own component are left out.
     """
-    current, before = cut_lineage(edges.select("a", "b").filter("a <> b").distinct()), None
+    current, before = stored(edges.select("a", "b").filter("a <> b").distinct()), None
     while True:
-        current = cut_lineage(_toward_minimum(_toward_minimum(current, True), False))
+        current = stored(_toward_minimum(_toward_minimum(current, True), False))
         now = current.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -14,8 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.stored import stored
 from clicklens.llm.text import let
-from clicklens.session import cut_lineage
 
 # Frequent short words of each language.
 COMMON_WORDS = {
@@ -115,7 +115,7 @@ def identify_languages(pages: DataFrame) -> DataFrame:
     declared = F.lower(F.regexp_extract(html, r"(?i)<html[^>]*?\slang\s*=\s*[\"']?([a-z]{2})", 1))
     text = F.regexp_replace(F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", " "), r"<[^>]*>", " ")
     read = pages.select("page_id", host.alias("host"), declared.alias("declared"), text_evidence(text).alias("words"))
-    known = cut_lineage(
+    known = stored(
         read.withColumn("domain", F.regexp_extract("host", r"([^.]+\.)?[^.]+$", 0))
         .withColumn("suffix", F.create_map(*[F.lit(x) for kv in SUFFIXES.items() for x in kv])[
             F.substring_index("host", ".", -1)])

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.stored import stored
 from clicklens.llm.text import WORD, let, lines, shingles, words
-from clicklens.session import cut_lineage, new_work_dir
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
@@ -49,28 +49,30 @@ def rare_first(hashes: Column, ranks: Column) -> Column:
         .bitwiseOR(F.shiftrightunsigned(h, 18)))))
 
 
-def _candidates(earlier: DataFrame, later: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of places in the index that may belong to similar lines, ``a`` the earlier one."""
-    pairs = earlier.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "first", "n", "i")]).join(later, "shingle")
-    long_enough = F.least("n", "n_a") >= threshold * F.greatest("n", "n_a")
+def _candidates(pairs: DataFrame, earlier: str, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of lines that may be similar, ``a`` the earlier one.
+
+    Each row has one line's place in the index and, in the struct ``earlier``, another's under the same shingle.
+    """
+    n, i, other_n, other_i = F.col("n"), F.col("i"), F.col(f"{earlier}.n"), F.col(f"{earlier}.i")
+    long_enough = F.least(n, other_n) >= threshold * F.greatest(n, other_n)
     # Nothing before the first shared shingle is shared, so the rest must hold the overlap.
-    enough_left = (F.least(F.col("n") - F.col("i"), F.col("n_a") - F.col("i_a")) + F.least("i", "i_a")
-                   >= threshold / (1 + threshold) * (F.col("n") + F.col("n_a")))
-    return pairs.filter((F.col("first_a") < F.col("first")) & long_enough & enough_left).select(
-        F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
+    enough_left = F.least(n - i, other_n - other_i) + F.least(i, other_i) >= threshold / (1 + threshold) * (n + other_n)
+    return pairs.filter((F.col(f"{earlier}.first") < F.col("first")) & long_enough & enough_left).select(
+        F.col(f"{earlier}.id").alias("a"), F.col("id").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
     """The ``id`` of every ``b`` whose full set is similar enough to that of an ``a``."""
-    pairs = cut_lineage(pairs)
+    pairs = stored(pairs)
     named = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
-    sets = cut_lineage(contents.join(named, "id", "left_semi").select(
+    sets = stored(contents.join(named, "id", "left_semi").select(
         "id", F.array_distinct(line_shingles(F.col("content"))).alias("members")))
     shared = F.size(F.array_intersect("left", "right"))
-    return cut_lineage(pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
-                       .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
-                       .filter(shared >= threshold * (F.size("left") + F.size("right") - shared))
-                       .select(F.col("b").alias("id")).distinct())
+    return stored(pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
+                  .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
+                  .filter(shared >= threshold * (F.size("left") + F.size("right") - shared))
+                  .select(F.col("b").alias("id")).distinct())
 
 
 def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
@@ -88,14 +90,16 @@ def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
     prefix = (size - F.ceil(size * threshold) + 1).cast("int")
     index = sets.select("id", "first", size.alias("n"),
                         F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
-    # Most rare shingles occur once; they go before any pairing.
-    shared_by_some = index.groupBy("shingle").count().filter("count > 1").select("shingle")
-    index = cut_lineage(index.join(shared_by_some, "shingle"))
-    earliest = index.groupBy("shingle").agg(F.min(F.struct("first", "id", "n", "i")).alias("line")).select(
-        "shingle", "line.*")
-    settled = _confirmed(_candidates(earliest, index, threshold), contents, threshold)
-    still_open = index.join(settled, "id", "left_anti")
-    return settled.union(_confirmed(_candidates(index, still_open, threshold), contents, threshold))
+    # Most rare shingles occur once; they go before any pairing. Both sides of the join read the same shuffle.
+    index = index.repartition("shingle")
+    shared_by_some = index.groupBy("shingle").agg(
+        F.min(F.struct("first", "id", "n", "i")).alias("earliest"), F.count("*").alias("lines")).filter("lines > 1")
+    index = stored(index.join(shared_by_some.select("shingle", "earliest"), "shingle"))
+    settled = _confirmed(_candidates(index, "earliest", threshold), contents, threshold)
+    still_open = index.join(settled, "id", "left_anti").filter("earliest.id <> id")
+    others = index.select("shingle", F.struct("first", "id", "n", "i").alias("other"))
+    return settled.union(_confirmed(_candidates(still_open.join(others, "shingle"), "other", threshold), contents,
+                                    threshold))
 
 
 def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
@@ -112,9 +116,7 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
     placed = found.select(F.xxhash64(F.lower("content")).alias("id"), F.struct("doc_id", "line").alias("place"),
                           "content")
     distinct = placed.groupBy("id").agg(F.min("place").alias("first"), F.first("content").alias("content"))
-    folder = new_work_dir(docs.sparkSession, "distinct-lines")
-    distinct.write.parquet(folder)
-    firsts = docs.sparkSession.read.parquet(folder)
+    firsts = stored(distinct)
     matched = later_matches(firsts, threshold).withColumn("matched", F.lit(True))
     known = firsts.select("id", "first").join(matched, "id", "left")
     return placed.select("id", "place").join(known, "id").select("place.doc_id", "place.line", (

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from clicklens.llm.graph import connected_components
+from clicklens.llm.stored import stored
 from clicklens.llm.text import ascii_lower, let, shingles, words
-from clicklens.session import cut_lineage
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -101,7 +101,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component, null. Rows that share an id are one document.
     """
     known = docs.select("doc_id", shingle_set(F.col("text")).alias("members"))
-    sketched = cut_lineage(known.select(
+    sketched = stored(known.select(
         "doc_id", F.size("members").alias("n_shingles"),
         F.struct(F.xxhash64(F.array_sort("members")).alias("x"), F.hash(F.array_sort("members")).alias("y"))
         .alias("same"), band_keys("members").alias("bands")))
@@ -110,12 +110,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = filled.select(F.col("doc_id").alias("id"), "bands").join(classes.select("id"), "id", "left_semi")
     slots = firsts.select("id", F.explode("bands").alias("band"))
     centres = slots.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
-    buckets = cut_lineage(slots.join(centres, "band"))
+    buckets = stored(slots.join(centres, "band"))
 
     wanted = buckets.select("id").distinct()
-    sets = cut_lineage(known.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi"))
+    sets = stored(known.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi"))
     star = buckets.filter("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    links = cut_lineage(_confirmed(star, sets))
+    links = stored(_confirmed(star, sets))
 
     found = connected_components(links)
     grouped = buckets.filter("n > 2").join(found.withColumnRenamed("node", "id"), "id", "left").select(

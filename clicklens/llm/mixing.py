@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.stored import stored
 from clicklens.llm.text import words
-from clicklens.session import cut_lineage
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFram
             .withColumn("group", F.pmod("ticket", "groups")))
     most, level, done = max([1, *(-(-r.n // GROUP_ROWS) for r in totals)]), 0, []
     while True:
-        rounded = cut_lineage(_round_groups(rows, most == 1, level))
+        rounded = stored(_round_groups(rows, most == 1, level))
         if most == 1:
             break
         is_open = (F.col("fraction") > 0) & (F.col("fraction") < 1)

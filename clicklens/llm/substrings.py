@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from clicklens.session import new_work_dir
+from clicklens.llm.stored import stored
 
 LENGTH = 200
 # A difference cover: every distance modulo CYCLE is the difference of two of its places.
@@ -104,9 +104,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """
     texts = docs.filter(F.octet_length("text") >= LENGTH).groupBy(F.xxhash64("text").alias("key")).agg(
         F.first("text").alias("text"), F.count("*").alias("copies"))
-    folder = new_work_dir(docs.sparkSession, "distinct-texts")
-    texts.select("key", "copies", F.encode("text", "UTF-8").alias("data")).write.parquet(folder)
-    texts = docs.sparkSession.read.parquet(folder)
+    texts = stored(texts.select("key", "copies", F.encode("text", "UTF-8").alias("data")))
     named = "key long, place int, name long"
     sampled = _repeated_places(texts.select("key", "data").mapInPandas(_name_samples, named))
     found = _repeated_places(texts.select("key", "data").join(sampled, "key").mapInPandas(_name_long_strings, named))

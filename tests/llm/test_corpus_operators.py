@@ -78,6 +78,9 @@ def test_line_pairs_match_all_pairs(spark):
         changed = list(words)
         changed[rng.choice([0, len(words) - 1])] = "new"
         lines.append(changed + ["end"] * rng.randrange(2))
+    # A line that drifts away from its first version, so that only later ones resemble each other.
+    drift = invented(50, 40)
+    lines += [drift[k:] + invented(51, k) for k in range(0, 40, 3)]
     docs = [(i, " ".join(w)) for i, w in enumerate(lines)]
     sets = [shingle_set(t) for _, t in docs]
     expected = {i for i in range(len(docs)) if any(len(sets[i] & sets[j]) >= 0.75 * len(sets[i] | sets[j]) for j in range(i))}
