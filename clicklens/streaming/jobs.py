@@ -240,8 +240,8 @@ def run_arrival_click_trend(raw: DataFrame, store_path: str, checkpoint: str,
 
     The arrival-time watermark that bounds de-duplication also lets Spark drop
     the state of windows that can no longer change. Each micro-batch upserts
-    the updated (window, bucket) totals; ``preview`` also prints them in time
-    order.
+    the updated (window, bucket) totals, in time order within each file;
+    ``preview`` also prints them in that order.
     """
     recs = record_stream(raw, dedupe_delay)
     counts = (recs.groupBy(F.window("arrival_time", window, slide).alias("w"),
@@ -251,8 +251,7 @@ def run_arrival_click_trend(raw: DataFrame, store_path: str, checkpoint: str,
                       "bucket", "clicks", epoch_ms_date(F.unix_millis("w.start")).alias("day")))
 
     def write(batch_df, _epoch):
-        ordered = batch_df.sortWithinPartitions("window_start", "bucket")
-        store.upsert(ordered, store_path, ["window_start", "bucket"], "day")
+        store.upsert(batch_df, store_path, ["window_start", "bucket"], "day", order=["window_start", "bucket"])
         if preview:
             batch_df.orderBy("window_start", "bucket").show(10, truncate=False)
 
@@ -265,13 +264,15 @@ def run_watermarked_click_trend(raw: DataFrame, out_path: str, checkpoint: str,
                                 trigger: dict | None = None) -> StreamingQuery:
     """The event-time click trend as a long-lived stream with bounded state.
 
-    A watermark of ``lateness`` on event time drops clicks that arrive later
-    than that and lets Spark free window state; a window is appended to the
-    Parquet sink once the watermark has passed its end, so each row is final.
-    Redelivered records are removed within the same watermark.
+    Clicks that arrive more than ``lateness`` after their event time are left
+    out, the first micro-batch included, which has no watermark yet. The
+    watermark on event time lets Spark free window state; a window is appended
+    to the Parquet sink once the watermark has passed its end, so each row is
+    final. Redelivered records are removed within the same watermark.
     """
     parsed = ads.parse_ad_lines(raw)
     recs = (ads.records_from_parsed(parsed)
+            .where(F.col("arrival_time") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}"))
             .withWatermark("event_time", lateness)
             .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
     counts = (recs.groupBy(F.window("event_time", window, slide).alias("w"),

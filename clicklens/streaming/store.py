@@ -34,9 +34,9 @@ def read_store(spark: SparkSession, path: str, schema: StructType | None = None)
     return reader.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions of ``path`` that ``df`` has rows for; others stay."""
-    (df.hint("rebalance", partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, path: str, partition_col: str, order: Sequence[str] = ()) -> None:
+    """Replace the partitions of ``path`` that ``df`` has rows for; others stay. Each file is sorted by ``order``."""
+    (df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *order).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
@@ -49,18 +49,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
+def upsert(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str,
+           order: Sequence[str] = ()) -> None:
     """Set the rows of ``updates`` (absolute values) in the store, keyed by ``keys``."""
     spark = updates.sparkSession
     current = read_store(spark, path, updates.schema)
     if current is None:
-        overwrite_partitions(updates, path, partition_col)
+        overwrite_partitions(updates, path, partition_col, order)
         return
     touched = updates.select(partition_col).distinct()
     kept = (current.join(touched, partition_col, "left_semi")
             .join(updates.select(*keys), list(keys), "left_anti"))
     merged = materialize(kept.unionByName(updates))
-    overwrite_partitions(merged, path, partition_col)
+    overwrite_partitions(merged, path, partition_col, order)
 
 
 def write_counters(counts: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:

@@ -99,6 +99,26 @@ def test_arrival_trend_counts_each_record_in_six_windows(spark, tmp_path):
                                                                               trigger={"availableNow": True}))
     total = spark.read.parquet(out).agg(F.sum("clicks")).first()[0]
     assert total == 6 * recs.count()
+    for file in (tmp_path / "w").rglob("*.parquet"):
+        rows = [tuple(r) for r in spark.read.parquet(str(file)).select("window_start", "bucket").collect()]
+        assert rows == sorted(rows)
+
+
+def test_watermarked_trend_leaves_out_late_clicks(spark, tmp_path):
+    arrivals = [1_546_300_800_000 + m * 60_000 for m in (0, 5, 20, 90)]
+    # Delays of 0, 10 and 11 minutes, then a click that moves the watermark on.
+    clicks = list(zip(arrivals, (0, 10, 11, 0)))
+    rows = [(arrival, 0, i, f"{arrival - late * 60_000} north c1 u{i} 1") for i, (arrival, late) in enumerate(clicks)]
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    (spark.createDataFrame(rows, "ms long, kafka_partition int, kafka_offset long, line string")
+     .select(F.timestamp_millis("ms").alias("arrival_time"), *[F.col(f.name).cast(f.dataType) for f in schemas.ADS_LOG
+                                                               if f.name != "arrival_time"])
+     .coalesce(1).write.parquet(topic))
+    query = jobs.run_watermarked_click_trend(read_ad_stream(spark, topic), out, str(tmp_path / "ck"),
+                                             trigger={"availableNow": True})
+    query.awaitTermination()
+    buckets = {r.bucket for r in spark.read.parquet(out).select(F.unix_millis("bucket").alias("bucket")).collect()}
+    assert buckets == {arrivals[0], arrivals[1] - 600_000}
 
 
 def test_geo_counters_on_top_of_prior(spark, tmp_path):
