@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.operators.ads import RECORD_COLUMNS, detect_blacklist, exclude_users, with_event_day
-from clicklens.operators.joins import small_table
 from clicklens.operators.ranking import top_n_per_group
 
 
@@ -64,9 +63,9 @@ def enforce_blacklist(records: DataFrame, initial: DataFrame | None = None, thre
                       inclusive: bool = True) -> DataFrame:
     """The admitted records of the replayed feedback loop, one row per record."""
     eligible = exclude_users(records, initial) if initial is not None else records
-    # One row per banned user: cached and broadcast after a size check, so the
-    # click bot's records are not shuffled to one task by a join on user_id.
-    bans = small_table(ban_batches(eligible, None, threshold, inclusive))
+    # One row per banned user. Adaptive execution broadcasts a short list and
+    # splits the click bot's records if the join has to shuffle them.
+    bans = ban_batches(eligible, None, threshold, inclusive)
     admitted = (eligible.join(bans, "user_id", "left")
                 .where(F.col("banned_batch").isNull() | (F.col("batch_id") <= F.col("banned_batch"))))
     return admitted.select(*[c for c in RECORD_COLUMNS if c != "arrival_time"])

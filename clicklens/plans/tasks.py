@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from clicklens.functions.ids import is_click
 from clicklens.operators.actions import category_events
 from clicklens.operators.categories import _kind_counts, category_order
-from clicklens.operators.joins import small_table
 from clicklens.operators.ranking import top_n_per_group
 from clicklens.operators.sessions import DEFAULT_BUCKET_SECONDS, dwell_times, next_actions, transitions
 from clicklens.plans.conditions import range_days, task_days, task_hops
@@ -29,7 +28,7 @@ def _day(col: str = "date"):
 
 
 def _task_ranges(parsed: DataFrame, days: DataFrame) -> DataFrame:
-    return small_table(task_days(parsed, days))
+    return task_days(parsed, days)
 
 
 def _task_range_map(tdays: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def _task_range_map(tdays: DataFrame) -> DataFrame:
 
 
 def _range_category_top(actions: DataFrame, parsed: DataFrame, n: int):
-    daily = small_table(_kind_counts(category_events(actions, keep=("date",)), "date", "category_id")
+    daily = (_kind_counts(category_events(actions, keep=("date",)), "date", "category_id")
                         .withColumn("date", _day()))
     tdays = _task_ranges(parsed, daily.select("date").distinct())
     rdays = range_days(tdays)
@@ -79,7 +78,7 @@ def category_session_top10(actions: DataFrame, parsed: DataFrame, n_categories:
 
 def filtered_action_counts(actions: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per task: the number of action rows its date range keeps (0 for an empty range)."""
-    daily = small_table(actions.groupBy("date").agg(F.count(F.lit(1)).alias("n")).withColumn("date", _day()))
+    daily = actions.groupBy("date").agg(F.count(F.lit(1)).alias("n")).withColumn("date", _day())
     tdays = _task_ranges(parsed, daily.select("date"))
     per_task = tdays.join(daily, "date").groupBy("task_id").agg(F.sum("n").cast("long").alias("actions"))
     return (parsed.select("task_id").join(per_task, "task_id", "left")
@@ -97,12 +96,12 @@ def _decimal_text(x):
 def _multi_day_sessions(actions: DataFrame) -> DataFrame:
     """Sessions whose rows were filed on more than one day (crossing midnight, or filed late)."""
     per_day = actions.select("session_id", "date").distinct()
-    return small_table(per_day.groupBy("session_id").agg(F.count(F.lit(1)).alias("days"))
+    return (per_day.groupBy("session_id").agg(F.count(F.lit(1)).alias("days"))
                        .where(F.col("days") > 1).select("session_id"))
 
 
 def _range_keys(rdays: DataFrame) -> DataFrame:
-    return small_table(rdays.select("range_id", F.date_format("date", "yyyy-MM-dd").alias("date")))
+    return rdays.select("range_id", F.date_format("date", "yyyy-MM-dd").alias("date"))
 
 
 def _split_sessions(actions: DataFrame, rdays: DataFrame, bucket_seconds: int):
@@ -131,12 +130,12 @@ def _split_sessions(actions: DataFrame, rdays: DataFrame, bucket_seconds: int):
 def page_flow(actions: DataFrame, parsed: DataFrame,
               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per task: single-hop conversion of each hop of its path over the rows its range keeps."""
-    daily_pages = small_table(actions.groupBy("date", "page_id").agg(F.count(F.lit(1)).alias("n"))
+    daily_pages = (actions.groupBy("date", "page_id").agg(F.count(F.lit(1)).alias("n"))
                               .withColumn("date", _day()))
     tdays = _task_ranges(parsed, daily_pages.select("date").distinct())
     rdays = range_days(tdays)
     hops = _task_range_map(tdays).join(task_hops(parsed), "task_id")
-    range_hops = small_table(hops.select("range_id", "from_page", "to_page").distinct())
+    range_hops = hops.select("range_id", "from_page", "to_page").distinct()
     single, multi, keyed = _split_sessions(actions, rdays, bucket_seconds)
     single_counts = (single.groupBy("date", F.col("page_id").alias("from_page"), F.col("next_page").alias("to_page"))
                      .agg(F.count(F.lit(1)).alias("n"))
@@ -163,7 +162,7 @@ def page_flow(actions: DataFrame, parsed: DataFrame,
 def page_dwell_by_task(actions: DataFrame, parsed: DataFrame,
                        bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per task and page: mean dwell (truncated ms) over the rows its range keeps."""
-    days = small_table(actions.select("date").distinct().withColumn("date", _day()))
+    days = actions.select("date").distinct().withColumn("date", _day())
     tdays = _task_ranges(parsed, days)
     single, multi, keyed = _split_sessions(actions, range_days(tdays), bucket_seconds)
     single_sums = (single.groupBy("date", "page_id")
