@@ -1,13 +1,10 @@
-"""Finding benchmark items inside documents by SimHash of item-sized windows.
+"""Finding benchmark items inside documents, also in changed or reordered copies.
 
-Every item gets a 64-bit fingerprint of its words. Windows of the same length
-in the documents get one too, and windows and items are joined on eight 8-bit
-blocks of the fingerprints: two fingerprints that differ in at most seven bits
-agree in at least one block, so no such pair is missed. What the join finds is
-compared shingle by shingle, with repeated shingles weighing more.
-
-Only windows that can reach the similarity are fingerprinted: those placed so
-that at least one five-word shingle of an item lies where the item has it.
+A document holds an item if a window as long as the item, which may hang over an
+edge of the document, has similar five-word shingles, repeated ones counted as
+often as they occur. Windows are placed so that a shingle lies where the item has it. Only shingles of items are kept from the
+documents. An item is compared with the documents that hold at least one of
+its rarest shingles: a window without any of them lacks too many.
 """
 
 from __future__ import annotations
@@ -15,39 +12,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.stored import stored
 from clicklens.llm.text import ascii_lower, let, shingles, words
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
-RADIUS = 7
 # Distinct benchmark shingles that are sent to every executor; more are joined by shuffling.
 BROADCAST_SHINGLES = 2_000_000
 
 
-def simhash(tokens: Column) -> Column:
-    """For each of 64 bits, whether most of the tokens' hashes have it set, as 8 byte-sized blocks."""
-    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
-
-    def block(hashed: Column, start: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.lit(7)), F.lit(0), lambda acc, bit: acc * 2 + F.when(
-            2 * F.size(F.filter(hashed, lambda h: F.getbit(h, start * 8 + bit) == 1)) > F.size(hashed), 1).otherwise(0))
-
-    return let(hashes, lambda h: F.transform(F.sequence(F.lit(0), F.lit(7)), lambda b: block(h, b)))
-
-
-def differing_bits(left: Column, right: Column) -> Column:
-    """Number of bits in which two fingerprints differ."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda s, x: s + x)
-
-
-def weighted_similarity(left: Column, right: Column) -> Column:
-    """Shared over all shingles of two arrays, each counted as often as it occurs."""
+def shared_count(left: Column, right: Column) -> Column:
+    """Number of elements that two arrays share, each counted as often as both have it."""
     def count(values: Column, value: Column) -> Column:
         return F.size(F.filter(values, lambda v: v == value))
 
-    shared = F.aggregate(F.array_intersect(left, right), F.lit(0),
-                         lambda s, v: s + F.least(count(left, v), count(right, v)))
-    return shared / (F.size(left) + F.size(right) - shared)
+    common = F.array_intersect(left, right)
+    repeated = F.aggregate(common, F.lit(0), lambda s, v: s + F.least(count(left, v), count(right, v)))
+    return F.when(F.size(F.array_distinct(right)) == F.size(right), F.size(common)).otherwise(repeated)
+
+
+def rare_shingles(items: DataFrame) -> DataFrame:
+    """``item_key`` and ``shingle``: so many of each item's rarest shingles that every similar window has one."""
+    found = items.select("item_key", "item").distinct().select("item_key", F.explode("item").alias("shingle"))
+    counts = found.groupBy("shingle").agg(F.count("*").alias("n"))
+    ordered = found.join(counts, "shingle").groupBy("item_key").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle")))["shingle"].alias("rare"))
+    enough = F.size("rare") - F.ceil(F.size("rare") * MIN_SIMILARITY) + 1
+    return ordered.select("item_key", F.explode(F.array_distinct(F.slice("rare", F.lit(1), enough.cast("int"))))
+                          .alias("shingle"))
+
+
+def windows(hits: Column, item: Column) -> Column:
+    """``start`` and the ``held`` hits of the windows in which some hit lies where the item has it."""
+    n = F.size(item)
+
+    def aligned(hit: Column) -> Column:
+        return hit["position"] - F.array_position(item, hit["shingle"]).cast("int") + 1
+
+    def around(found: Column, hit: Column, i: Column) -> Column:
+        near = F.slice(found, F.greatest(i - n + 2, F.lit(1)), 2 * n)
+        # Neighbouring hits of one copy give the same window.
+        starts = F.array_except(F.array(aligned(hit)), F.array(aligned(F.get(found, i - 1))))
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), F.filter(
+            near, lambda h: (h["position"] >= start) & (h["position"] < start + n)).alias("held")))
+
+    return let(hits, lambda found: F.flatten(F.transform(found, lambda hit, i: around(found, hit, i))))
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The best window of every item in every document, with the document's ``key``."""
+    items = (benchmark.select("item_id", shingles(words(ascii_lower(F.col("text"))), SHINGLE_WORDS).alias("item"))
+             .filter(F.size("item") > 0).distinct().withColumn("item_key", F.xxhash64("item")))
+    sought = items.select(F.explode("item").alias("shingle")).distinct()
+    if sought.count() <= BROADCAST_SHINGLES:
+        sought = F.broadcast(sought)
+
+    found = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
+                         shingles(words(ascii_lower(F.col("text"))), SHINGLE_WORDS).alias("all"))
+             .select("doc_id", "key", F.size("all").alias("length"), F.posexplode("all").alias("position", "shingle")))
+    hits = stored(found.join(sought, "shingle").groupBy("key", "doc_id", "length").agg(
+        F.array_sort(F.collect_set(F.struct("position", "shingle"))).alias("hits")))
+    pairs = (hits.select("key", F.explode("hits.shingle").alias("shingle")).join(rare_shingles(items), "shingle")
+             .select("key", "item_key").distinct())
+    n = F.size("item")
+    placed = (pairs.join(hits, "key").join(items, "item_key")
+              .withColumn("hits", F.filter("hits", lambda h: F.array_contains("item", h["shingle"])))
+              .filter(F.size("hits") >= n * MIN_SIMILARITY)
+              .select("key", "doc_id", "item_id", "item", "length", F.explode(windows(F.col("hits"), F.col("item"))).alias("w"))
+              .select("*", "w.*"))
+    inside = F.least(F.col("start") + n, F.col("length")) - F.greatest("start", F.lit(0))
+    placed = placed.filter(F.size("held") >= MIN_SIMILARITY * (n + inside - F.size("held")))
+    in_place = F.size(F.filter("held", lambda h: F.get("item", h["position"] - F.col("start")) == h["shingle"]))
+    return (placed.withColumn("shared", shared_count(F.col("held.shingle"), F.col("item")))
+            .withColumn("similarity", F.col("shared") / (n + inside - F.col("shared")))
+            .filter(F.col("similarity") >= MIN_SIMILARITY)
+            .groupBy("key", "doc_id", "item_id").agg(F.max(F.struct(
+                F.round("similarity", 6).alias("similarity"), in_place.alias("in_place"),
+                (-F.greatest("start", F.lit(0))).alias("back"), (inside + SHINGLE_WORDS - 1).alias("n_words"))).alias("m")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -57,35 +98,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     or empty items and null or empty documents match nothing. Rows that
     share an id are one document or item.
     """
-    items = (benchmark.select("item_id", words(ascii_lower(F.col("text"))).alias("item"))
-             .filter(F.size("item") >= SHINGLE_WORDS).distinct())
-    prints = items.select("item_id", F.size("item").alias("size"), F.explode(F.arrays_zip(
-        F.sequence(F.lit(0), F.lit(7)).alias("n"), simhash(F.col("item")).alias("bits"))).alias("block"),
-        simhash(F.col("item")).alias("item_print"), shingles(F.col("item")).alias("item_shingles"))
-    seeds = items.select(F.size("item").alias("size"), F.posexplode(shingles(F.col("item"))).alias("at", "shingle"))
-    seeds = seeds.distinct()
-    if seeds.count() <= BROADCAST_SHINGLES:
-        seeds = F.broadcast(seeds)
-
-    tokens = docs.select("doc_id", words(ascii_lower(F.col("text"))).alias("tokens"))
-    places = tokens.select("doc_id", F.posexplode(shingles(F.col("tokens"))).alias("position", "shingle"))
-    windows = places.join(seeds, "shingle").select("doc_id", (F.col("position") - F.col("at")).alias("start"), "size")
-    windows = windows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
-    cut = (docs.select("doc_id", "text").join(windows, "doc_id")
-           .select("doc_id", words(ascii_lower(F.col("text"))).alias("tokens"), "windows")
-           .select("doc_id", F.explode(F.transform("windows", lambda w: F.struct(
-               w["start"].alias("start"), w["size"].alias("size"),
-               F.slice("tokens", F.greatest(w["start"], F.lit(0)) + 1,
-                       w["size"] + F.least(w["start"], F.lit(0))).alias("words")))).alias("w"))
-           .select("doc_id", "w.*").withColumn("window_print", simhash(F.col("words"))))
-    blocks = cut.select("*", F.posexplode("window_print").alias("n", "bits"))
-    near = (blocks.join(prints.select("*", "block.*").drop("block"), ["size", "n", "bits"])
-            .filter(differing_bits(F.col("window_print"), F.col("item_print")) <= RADIUS)
-            .withColumn("similarity", weighted_similarity(shingles(F.col("words")), F.col("item_shingles")))
-            .filter(F.col("similarity") >= MIN_SIMILARITY))
-    best = near.groupBy("doc_id", "item_id").agg(F.max(F.struct(
-        F.round("similarity", 6).alias("similarity"), (-F.greatest("start", F.lit(0))).alias("back"),
-        F.size("words").alias("n_words"))).alias("m"))
+    best = _leaks(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("m").alias("m"))
     return best.select("doc_id", "item_id", (-F.col("m.back")).alias("start"), "m.n_words", "m.similarity")
 
 

@@ -4,6 +4,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -168,6 +169,33 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert found == {(0, 7, 50), (1, 7, 0)}
 
 
+def similar_windows(text, item):
+    """Whether some window of the item's length is similar, by comparing every one."""
+    def counted(words):
+        return Counter(zip(*[words[i:] for i in range(5)]))
+
+    text, item, best = text.split(), item.split(), 0
+    for start in range(5 - len(item), len(text) - 4):
+        left, right = counted(text[max(start, 0):start + len(item)]), counted(item)
+        best = max(best, (left & right).total() / (left | right).total())
+    return best >= 0.75
+
+
+def test_items_with_one_or_two_changed_words_are_found(spark):
+    rng = random.Random(8)
+    items, docs = [invented(100 + i, rng.randrange(15, 60)) for i in range(150)], []
+    for i, item in enumerate(items):
+        for n_changed in (1, 2):
+            copy = list(item)
+            for at in rng.sample(range(len(item)), n_changed):
+                copy[at] = "changed"
+            docs.append((2 * i + n_changed, " ".join(invented(300 + i, 20) + copy + invented(500 + i, 20))))
+    expected = {(i, (i - 1) // 2) for i, text in docs if similar_windows(text, " ".join(items[(i - 1) // 2]))}
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(table(spark, docs), benchmark).collect()}
+    assert len(expected) > 60 and found == expected
+
+
 def test_toxicity_on_held_out_text(spark):
     # Invented texts: a made-up insult marks the toxic ones.
     rng = random.Random(6)
