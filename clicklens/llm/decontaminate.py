@@ -2,9 +2,10 @@
 
 A document holds an item if a window as long as the item, which may hang over an
 edge of the document, has similar five-word shingles, repeated ones counted as
-often as they occur. Windows are placed so that a shingle lies where the item has it. Only shingles of items are kept from the
-documents. An item is compared with the documents that hold at least one of
-its rarest shingles: a window without any of them lacks too many.
+often as they occur; the order of the item's parts does not matter. Only
+shingles of items are kept from the documents. An item is compared with the
+documents that hold at least one of its rarest shingles: a window without any of
+them lacks too many.
 """
 
 from __future__ import annotations
@@ -43,7 +44,11 @@ def rare_shingles(items: DataFrame) -> DataFrame:
 
 
 def windows(hits: Column, item: Column) -> Column:
-    """``start`` and the ``held`` hits of the windows in which some hit lies where the item has it."""
+    """``start`` and the ``held`` hits of every window that can be the best one.
+
+    Moving a window until a hit lies at its first or last place loses no hit.
+    Windows in which a hit lies where the item has it are there to settle ties.
+    """
     n = F.size(item)
 
     def aligned(hit: Column) -> Column:
@@ -52,7 +57,8 @@ def windows(hits: Column, item: Column) -> Column:
     def around(found: Column, hit: Column, i: Column) -> Column:
         near = F.slice(found, F.greatest(i - n + 2, F.lit(1)), 2 * n)
         # Neighbouring hits of one copy give the same window.
-        starts = F.array_except(F.array(aligned(hit)), F.array(aligned(F.get(found, i - 1))))
+        starts = F.array_union(F.array_except(F.array(aligned(hit)), F.array(aligned(F.get(found, i - 1)))),
+                               F.array(hit["position"] - n + 1, hit["position"]))
         return F.transform(starts, lambda start: F.struct(start.alias("start"), F.filter(
             near, lambda h: (h["position"] >= start) & (h["position"] < start + n)).alias("held")))
 

@@ -196,6 +196,14 @@ def test_items_with_one_or_two_changed_words_are_found(spark):
     assert len(expected) > 60 and found == expected
 
 
+def test_items_with_swapped_sentences_are_found(spark):
+    first, second = invented(1, 26), invented(2, 24)
+    rows = [(0, " ".join(invented(3, 40) + second + first + invented(4, 40))), (1, " ".join(second + first))]
+    benchmark = spark.createDataFrame([(7, " ".join(first + second))], "item_id long, text string")
+    found = {(r.doc_id, r.start, r.n_words) for r in decontaminate.find_leaks(table(spark, rows), benchmark).collect()}
+    assert found == {(0, 40, 50), (1, 0, 50)}
+
+
 def test_toxicity_on_held_out_text(spark):
     # Invented texts: a made-up insult marks the toxic ones.
     rng = random.Random(6)
