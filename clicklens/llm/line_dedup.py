@@ -126,15 +126,18 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
 def drop_repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
     """``docs`` without repeated lines; documents that lose every worded line go.
 
-    Documents that had no words to begin with stay as they are.
+    Documents that had no words to begin with stay as they are. Different texts
+    are different documents, also where their ids are null or equal; rows with
+    the same id and text count as one.
     """
-    marked = repeated_lines(docs, threshold).groupBy(F.col("doc_id").alias("id")).agg(
+    named = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    marked = repeated_lines(named, threshold).groupBy(F.col("doc_id").alias("id")).agg(
         F.collect_set(F.when(F.col("repeated"), F.col("line"))).alias("gone"),
         F.every("repeated").alias("all_gone"))
     kept = let(F.col("gone"), lambda gone: F.array_join(F.filter(
         lines(F.col("row.text")), lambda line, i: ~F.array_contains(gone, i)), "\n"))
-    changed = (docs.select(F.struct("*").alias("row")).join(
-        marked.filter(F.size("gone") > 0), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+    same = F.col("row.doc_id").eqNullSafe(F.col("id.doc_id")) & (F.xxhash64("row.text") == F.col("id.text_hash"))
+    changed = (docs.select(F.struct("*").alias("row")).join(marked.filter(F.size("gone") > 0), same, "left")
         .filter(~F.coalesce("all_gone", F.lit(False))))
     return changed.select(*[F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(kept).alias(c) if c == "text"
                             else F.col("row")[c].alias(c) for c in docs.columns])

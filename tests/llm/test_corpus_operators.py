@@ -72,6 +72,15 @@ def test_similar_later_lines_go(spark):
     assert line_dedup.drop_repeated_lines(docs).columns == docs.columns
 
 
+def test_texts_without_an_own_id_lose_only_their_own_repeated_lines(spark):
+    a, b, c, d, e = (" ".join(invented(s, 20)) for s in range(60, 65))
+    rows = [(0, a), (None, f"{a}\n{b}"), (None, f"{c}\n{a}"), (5, f"{a}\n{d}"), (5, f"{e}\n{a}")]
+    kept = sorted((r.doc_id or -1, r.text) for r in line_dedup.drop_repeated_lines(table(spark, rows)).collect())
+    texts = [text for _, text in kept]
+    assert sum(text.split("\n").count(a) for text in texts) == 1
+    assert all(sum(line in text.split("\n") for text in texts) == 1 for line in (b, c, d, e))
+
+
 def test_line_pairs_match_all_pairs(spark):
     rng = random.Random(3)
     lines = [invented(s, rng.randrange(5, 30)) for s in range(20)]
