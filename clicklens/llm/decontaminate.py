@@ -22,6 +22,11 @@ MIN_SIMILARITY = 0.75
 BROADCAST_SHINGLES = 2_000_000
 
 
+def document_key(doc_id: Column, text: Column) -> Column:
+    """Tells documents apart by id and text; never null."""
+    return F.xxhash64(doc_id, text)
+
+
 def shared_count(left: Column, right: Column) -> Column:
     """Number of elements that two arrays share, each counted as often as both have it."""
     def count(values: Column, value: Column) -> Column:
@@ -73,7 +78,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     if sought.count() <= BROADCAST_SHINGLES:
         sought = F.broadcast(sought)
 
-    found = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"),
+    found = (docs.select("doc_id", document_key(F.col("doc_id"), F.col("text")).alias("key"),
                          shingles(words(ascii_lower(F.col("text"))), SHINGLE_WORDS).alias("all"))
              .select("doc_id", "key", F.size("all").alias("length"), F.posexplode("all").alias("position", "shingle")))
     hits = stored(found.join(sought, "shingle").groupBy("key", "doc_id", "length").agg(
@@ -102,15 +107,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are compared without ASCII case. Items of fewer than five words, null
     or empty items and null or empty documents match nothing. Rows that
-    share an id are one document or item.
+    share an id are one document or item, and so are all documents with a null id.
     """
     best = _leaks(docs, benchmark).groupBy("doc_id", "item_id").agg(F.max("m").alias("m"))
     return best.select("doc_id", "item_id", (-F.col("m.back")).alias("start"), "m.n_words", "m.similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark item.
+
+    Every row goes by its own text, also where its id is null or repeated.
+    """
+    found = _leaks(docs, benchmark).select(F.col("key").alias("found")).distinct()
+    return docs.join(found, document_key(docs["doc_id"], docs["text"]) == found["found"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:

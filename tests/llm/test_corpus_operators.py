@@ -213,6 +213,16 @@ def test_items_with_swapped_sentences_are_found(spark):
     assert found == {(0, 40, 50), (1, 0, 50)}
 
 
+def test_documents_with_a_null_id_are_searched(spark):
+    item, clean = " ".join(invented(1, 30)), " ".join(invented(2, 60))
+    docs = table(spark, [(None, f"start {item} end"), (None, clean), (None, None), (1, clean), (2, item)])
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(None, 7), (2, 7)}
+    kept = decontaminate.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, clean), (None, None), (1, clean)}
+
+
 def test_toxicity_on_held_out_text(spark):
     # Invented texts: a made-up insult marks the toxic ones.
     rng = random.Random(6)
