@@ -24,7 +24,7 @@ def epoch_ms_field(fields: Column) -> Column:
     """The first field as a long, or null when it is not a signed decimal integer that a timestamp can hold."""
     first = F.get(fields, 0)
     ms = first.try_cast("long")
-    return F.when(first.rlike("^[+-]?[0-9]+$") & ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)
+    return F.when(first.rlike(r"\A[+-]?[0-9]+\z") & ms.between(-MAX_EPOCH_MS, MAX_EPOCH_MS), ms)
 
 
 def parse_failure(fields: Column) -> Column:

@@ -107,6 +107,27 @@ a AS (SELECT task_id, page_id, CAST(sum(epoch_ms(next_ts) - epoch_ms(ts)) AS BIG
 SELECT task_id, page_id, avg_dwell_ms, CAST(page_id AS VARCHAR) || '=' || CAST(avg_dwell_ms AS VARCHAR) AS line FROM a
 """
 
+# Each step takes the earliest row of the session behind the one that served the step before.
+PAGE_FUNNEL_JOB_SQL = f"""
+WITH RECURSIVE {CONDITIONS_CTE},
+steps AS (SELECT task_id, i AS step, TRY_CAST(p[i] AS BIGINT) AS page_id
+          FROM (SELECT task_id, string_split(flow, ',') AS p FROM tc), (SELECT unnest(range(1, 100)) AS i) WHERE i <= len(p)),
+rows AS (SELECT task_id, session_id, page_id,
+                row_number() OVER (PARTITION BY task_id, session_id ORDER BY action_time, page_id) AS rn FROM kept),
+walk AS (SELECT r.task_id, r.session_id, s.step, min(rn) AS rn
+         FROM rows r JOIN steps s ON s.task_id = r.task_id AND s.page_id = r.page_id AND s.step = 1 GROUP BY 1, 2, 3
+         UNION ALL
+         SELECT w.task_id, w.session_id, s.step, min(r.rn) FROM walk w
+         JOIN steps s ON s.task_id = w.task_id AND s.step = w.step + 1
+         JOIN rows r ON r.task_id = w.task_id AND r.session_id = w.session_id AND r.page_id = s.page_id AND r.rn > w.rn
+         GROUP BY 1, 2, 3),
+n AS (SELECT task_id, step, count(*) AS sessions FROM walk GROUP BY 1, 2)
+SELECT s.task_id, CAST(s.step AS INTEGER) AS step, s.page_id, coalesce(n.sessions, 0) AS sessions,
+       coalesce(n.sessions, 0) / f.sessions AS share
+FROM steps s LEFT JOIN n ON n.task_id = s.task_id AND n.step = s.step
+LEFT JOIN n f ON f.task_id = s.task_id AND f.step = 1
+"""
+
 
 def _inputs(spark: SparkSession, base: str, task_id: str | None):
     conds = read_table(spark, base, "task_conditions")
@@ -160,6 +181,13 @@ def page_dwell_job(spark: SparkSession, base: str, task_id: str | None = None,
     return _store(tasks.page_dwell_by_task(actions, parsed), table, path)
 
 
+def page_funnel_job(spark: SparkSession, base: str, task_id: str | None = None,
+                    table: str | None = None, path: str | None = None) -> DataFrame:
+    """Per task and step of its page path, the sessions that get there in order."""
+    actions, parsed = _inputs(spark, base, task_id)
+    return _store(tasks.page_funnel(actions, parsed), table, path)
+
+
 def run_category_top10_job(spark: SparkSession, base: str) -> DataFrame:
     """All conditions, stored in a fresh ``category_top10`` Parquet table."""
     return category_top10_job(spark, base, path=new_work_dir(spark, "category_top10"))
@@ -176,3 +204,7 @@ def run_page_flow_job(spark: SparkSession, base: str) -> DataFrame:
 
 def run_page_dwell_job(spark: SparkSession, base: str) -> DataFrame:
     return page_dwell_job(spark, base, path=new_work_dir(spark, "page_dwell"))
+
+
+def run_page_funnel_job(spark: SparkSession, base: str) -> DataFrame:
+    return page_funnel_job(spark, base, path=new_work_dir(spark, "page_funnel"))

@@ -12,10 +12,11 @@ ordered per (range, session). Tasks sharing a range share that work.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicklens.functions.ids import is_click
+from clicklens.functions.times import action_ms
 from clicklens.operators.actions import category_events
 from clicklens.operators.categories import _kind_counts, category_order
 from clicklens.operators.ranking import top_n_per_group
@@ -179,3 +180,37 @@ def page_dwell_by_task(actions: DataFrame, parsed: DataFrame,
     out = _task_range_map(tdays).join(dwell, "range_id").select("task_id", "page_id", "avg_dwell_ms")
     return out.withColumn("line", F.concat(F.col("page_id").cast("string"), F.lit("="),
                                            F.col("avg_dwell_ms").cast("string")))
+
+
+def _steps_passed(path, pages, start):
+    """The step of ``path`` reached from ``start`` after ``pages`` in turn; each page serves one step."""
+    return F.aggregate(pages, start, lambda step, page: F.when(F.get(path, step) == page, step + 1).otherwise(step))
+
+
+def page_funnel(actions: DataFrame, parsed: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per task and step of its path: the sessions that visit the path's pages up to there in order.
+
+    Other pages may lie between. A session is cut into time buckets. Each bucket
+    says for every step where it leads to, and a session chains these answers, so
+    no task holds all rows of a long session. Rows off the path are left out first.
+    """
+    days = actions.select("date").distinct().withColumn("date", _day())
+    steps = parsed.select("task_id", F.posexplode("path").alias("at", "page_id"))
+    wanted = (_task_ranges(parsed, days).select("task_id", "date")
+              .join(steps.select("task_id", "page_id").distinct(), "task_id"))
+    ms = action_ms(actions)
+    visits = (actions.select("session_id", "page_id", _day().alias("date"), ms.alias("ms"))
+              .join(wanted, ["date", "page_id"])
+              .groupBy("task_id", "session_id", F.floor(F.col("ms") / (bucket_seconds * 1000)).alias("bucket"))
+              .agg(F.array_sort(F.collect_list(F.struct("ms", "page_id"))).alias("visits")))
+    answers = F.transform(F.sequence(F.lit(0), F.size("path")),
+                          lambda start: _steps_passed(F.col("path"), F.col("visits.page_id"), start))
+    reached = (visits.join(parsed.select("task_id", "path"), "task_id").select("task_id", "session_id", "bucket", answers.alias("leads"))
+               .groupBy("task_id", "session_id").agg(F.array_sort(F.collect_list(F.struct("bucket", "leads"))).alias("buckets"))
+               .select("task_id", F.aggregate("buckets", F.lit(0), lambda step, b: F.get(b.leads, step)).alias("reached"))
+               .groupBy("task_id", "reached").agg(F.count(F.lit(1)).alias("n")))
+    counts = (steps.join(reached, "task_id", "left").groupBy("task_id", "at", "page_id")
+              .agg(F.coalesce(F.sum(F.when(F.col("reached") > F.col("at"), F.col("n"))), F.lit(0)).alias("sessions")))
+    first = F.max(F.when(F.col("at") == 0, F.col("sessions"))).over(Window.partitionBy("task_id"))
+    return counts.select("task_id", (F.col("at") + 1).alias("step"), "page_id", "sessions",
+                         F.when(first > 0, F.col("sessions") / first).alias("share"))

@@ -1,6 +1,6 @@
 """Every batch and stream job of the library with its DuckDB statement, when it has one."""
 
-from clicklens.plans import adclicks, loads, offline, streams, task_jobs
+from clicklens.plans import adclicks, loads, offline, shop, streams, task_jobs
 
 WITH_SQL = {
     "category_action_counts": (offline.category_action_counts, offline.CATEGORY_ACTION_COUNTS_SQL),
@@ -56,6 +56,14 @@ WITH_SQL = {
     "click_trend": (adclicks.click_trend, adclicks.CLICK_TREND_SQL),
     "late_click_report": (adclicks.late_click_report, adclicks.LATE_CLICK_REPORT_SQL),
     "session_length_distribution": (offline.session_length_distribution, offline.SESSION_LENGTH_DISTRIBUTION_SQL),
+    "page_funnel_job": (task_jobs.run_page_funnel_job, task_jobs.PAGE_FUNNEL_JOB_SQL),
+    "ad_payment_attribution_job": (shop.ad_payment_attribution_job, shop.AD_PAYMENT_ATTRIBUTION_SQL),
+    "ordered_together": (shop.ordered_together, shop.ORDERED_TOGETHER_SQL),
+    "search_keyword_report": (shop.search_keyword_report, shop.SEARCH_KEYWORD_REPORT_SQL),
+    "category_purchase_funnel": (shop.category_purchase_funnel, shop.CATEGORY_PURCHASE_FUNNEL_SQL),
+    "user_retention": (shop.user_retention, shop.USER_RETENTION_SQL),
+    "customer_group_report_job": (shop.customer_group_report_job, shop.CUSTOMER_GROUP_REPORT_SQL),
+    "daily_category_ranking_job": (shop.daily_category_ranking_job, shop.DAILY_CATEGORY_RANKING_SQL),
     "category_product_top": (offline.category_product_top, offline.CATEGORY_PRODUCT_TOP_SQL),
 }
 
