@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicklens.plans.adclicks import (AD_LOG_INGEST_SQL as INGESTED_RECORDS_SQL, AD_USER_DAILY_CLICKS_SQL,
+from clicklens.plans.adclicks import (ADMITTED_GEO_DAILY_CLICKS_SQL, AD_LOG_INGEST_SQL as INGESTED_RECORDS_SQL, AD_USER_DAILY_CLICKS_SQL,
                                       CLICK_BUCKETS_SQL, DETECT_BLACKLIST_SQL, ENFORCE_BLACKLIST_SQL, ENFORCE_CTE,
                                       LATE_CLICK_REPORT_SQL, RECORDS_CTE, TOP_ADS_CTE, TOP_ADS_PER_AREA_SQL)
 from clicklens.session import new_work_dir
@@ -19,7 +19,7 @@ from clicklens.sources.tables import table_path
 from clicklens.streaming import blacklist as loop
 from clicklens.streaming import jobs
 from clicklens.streaming.source import read_ad_stream
-from clicklens.streaming.store import read_store
+from clicklens.streaming.store import Store, read_blacklist
 
 DRAIN = {"availableNow": True}
 
@@ -30,6 +30,7 @@ STREAM_TOP_ADS_PER_AREA_SQL = TOP_ADS_PER_AREA_SQL
 STREAM_CLICK_BUCKETS_SQL = CLICK_BUCKETS_SQL
 STREAM_ENFORCE_BLACKLIST_SQL = ENFORCE_BLACKLIST_SQL
 STREAM_LATE_CLICK_REPORT_SQL = LATE_CLICK_REPORT_SQL
+ADMITTED_CLICKS_STREAM_JOB_SQL = ADMITTED_GEO_DAILY_CLICKS_SQL
 
 BLACKLIST_STREAM_JOB_SQL = f"""
 WITH {ENFORCE_CTE}
@@ -67,6 +68,10 @@ def _stream(spark: SparkSession, base: str) -> DataFrame:
     return read_ad_stream(spark, table_path(base, "ads_log"))
 
 
+def _stored(spark: SparkSession, kept: Store) -> DataFrame:
+    return kept.read(spark).drop("epoch")
+
+
 def _drain(queries) -> None:
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()
@@ -86,15 +91,14 @@ def ad_log_ingest(spark: SparkSession, base: str) -> DataFrame:
 def stream_ad_user_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "ad_user_daily_clicks")
     _drain(jobs.run_ad_user_daily_clicks(_stream(spark, base), f"{work}/totals", f"{work}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{work}/totals").select("date", "ad_id", "user_id", "clicks")
+    return _stored(spark, jobs.user_click_store(f"{work}/totals"))
 
 
 def stream_detect_blacklist(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "detect_blacklist")
     _drain(jobs.run_detect_blacklist(_stream(spark, base), f"{work}/blacklist", f"{work}/checkpoint",
                                      100, True, DRAIN))
-    found = read_store(spark, f"{work}/blacklist")
-    return found.select("user_id") if found is not None else spark.createDataFrame([], "user_id string")
+    return read_blacklist(spark, f"{work}/blacklist")
 
 
 def area_city_ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
@@ -102,43 +106,41 @@ def area_city_ad_stream_job(spark: SparkSession, base: str) -> DataFrame:
     prior = spark.read.parquet(table_path(base, "area_city_ad_counter"))
     _drain(jobs.run_area_city_ad_counters(_stream(spark, base), prior, f"{work}/counters",
                                           f"{work}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{work}/counters").select("counter_field", "counter_value")
+    return _stored(spark, jobs.geo_counter_store(f"{work}/counters"))
 
 
 def stream_top_ads_per_area(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "top_ads_per_area")
     _drain(jobs.run_top_ads_per_area(_stream(spark, base), f"{work}/totals", f"{work}/ranking",
                                      f"{work}/checkpoint", 3, None, DRAIN))
-    return spark.read.parquet(f"{work}/ranking").select("date", "area", "ad_id", "clicks", "rank")
+    return _stored(spark, jobs.ranking_store(f"{work}/ranking"))
 
 
 def area_top3_ads_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "area_top3_ads")
     _drain(jobs.run_top_ads_per_area(_stream(spark, base), f"{work}/totals", f"{work}/snapshot",
                                      f"{work}/checkpoint", 3, "object", DRAIN))
-    snap = spark.read.parquet(f"{work}/snapshot")
-    return snap.select(F.date_format("date", "yyyy-MM-dd").alias("date"), "area", "ads_json")
+    return _stored(spark, jobs.ranking_json_store(f"{work}/snapshot")).select(
+        F.date_format("date", "yyyy-MM-dd").alias("date"), "area", "ads_json")
 
 
 def stream_click_buckets(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "click_buckets")
     _drain(jobs.run_click_buckets(_stream(spark, base), f"{work}/totals", f"{work}/checkpoint", 10, DRAIN))
-    return spark.read.parquet(f"{work}/totals").select("bucket", "clicks")
-
+    return _stored(spark, jobs.bucket_store(f"{work}/totals"))
 
 
 def stream_late_click_report(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "late_click_report")
     _drain(jobs.run_late_click_report(_stream(spark, base), f"{work}/report", f"{work}/checkpoint", DRAIN))
-    return spark.read.parquet(f"{work}/report").select("date", "clicks", "late_clicks", "max_delay_ms")
+    return _stored(spark, jobs.late_click_store(f"{work}/report"))
+
 
 def ad_click_trend_stream_job(spark: SparkSession, base: str) -> DataFrame:
     work = new_work_dir(spark, "arrival_click_trend")
     _drain(jobs.run_arrival_click_trend(_stream(spark, base), f"{work}/trend", f"{work}/checkpoint",
                                         trigger=DRAIN))
-    return (spark.read.parquet(f"{work}/trend")
-            .select("window_start", "window_end", "bucket", "clicks")
-            .orderBy("window_start", "bucket"))
+    return _stored(spark, jobs.trend_store(f"{work}/trend")).orderBy("window_start", "bucket")
 
 
 def click_trend_watermarked(spark: SparkSession, base: str) -> DataFrame:
@@ -148,10 +150,10 @@ def click_trend_watermarked(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{work}/trend").select("window_start", "window_end", "bucket", "clicks")
 
 
-def _run_loop(spark: SparkSession, base: str) -> str:
+def _run_loop(spark: SparkSession, base: str, totals: bool = False) -> str:
     work = new_work_dir(spark, "blacklist_loop")
     _drain(loop.run_blacklist_loop(_stream(spark, base), f"{work}/state", f"{work}/checkpoint",
-                                   table_path(base, "ad_blacklist"), 100, True, DRAIN))
+                                   table_path(base, "ad_blacklist"), 100, True, DRAIN, totals=totals))
     return work
 
 
@@ -165,6 +167,12 @@ def stream_enforce_blacklist(spark: SparkSession, base: str) -> DataFrame:
     return loop.admitted_records(spark, f"{work}/state")
 
 
+def admitted_clicks_stream_job(spark: SparkSession, base: str) -> DataFrame:
+    """Daily clicks per area, city and ad without those of banned users, kept by the loop that bans them."""
+    work = _run_loop(spark, base, totals=True)
+    return loop.admitted_totals(spark, f"{work}/state")
+
+
 def blacklist_manual_unban(spark: SparkSession, base: str) -> DataFrame:
     """Run the loop, then lift the ban of the first user it banned (smallest id as text).
 

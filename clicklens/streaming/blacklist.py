@@ -1,19 +1,17 @@
 """The blacklist feedback loop as a stream.
 
 A streaming plan cannot feed its output back into its input, so the loop
-keeps its state in Parquet stores under one folder and runs in
-``foreachBatch``:
+keeps its state in stores under one folder and runs in ``foreachBatch``:
 
-* ``bans``     user_id, banned_batch; partitioned by the Spark epoch that wrote them
+* ``bans``     user_id, banned_batch; the newest ban of every user
 * ``unbans``   user_id, after_epoch; manual removals by an operator
-* ``counts``   admitted clicks per (date, ad_id, user_id), with the value before
-               the epoch that last changed it; partitioned by date
-* ``admitted`` the admitted records; partitioned by epoch
+* ``counts``   admitted clicks per (date, ad_id, user_id)
+* ``admitted`` the admitted records
+* ``totals``   admitted clicks per (date, area, city, ad_id), if asked for
 
-Micro-batch ``e`` reads only state written by epochs before ``e`` and
-replaces its own partitions, so a retried micro-batch writes the same
-result. The initial blacklist table is re-read for every micro-batch, so edits
-to it take effect.
+Micro-batch ``e`` reads the stores as they were before epoch ``e`` and adds its
+own values, so a repeated micro-batch writes the same result. The initial
+blacklist table is re-read for every micro-batch, so edits to it take effect.
 
 Inside a micro-batch the records may span many 5-second arrival batches
 (``batch_id``); they are processed exactly as if each arrival batch were a
@@ -30,28 +28,41 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clicklens.operators.ads import with_event_day
 from clicklens.streaming import store
 from clicklens.streaming.jobs import _persisted, _start
 from clicklens.streaming.source import DEFAULT_DEDUPE_DELAY, record_stream
+from clicklens.streaming.store import Store
 
-BANS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("banned_batch", T.LongType()),
-                     T.StructField("epoch", T.LongType())])
-UNBANS = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("after_epoch", T.LongType())])
-COUNTS = T.StructType([T.StructField("ad_id", T.StringType()), T.StructField("user_id", T.StringType()),
-                       T.StructField("clicks", T.LongType()), T.StructField("prev_clicks", T.LongType()),
-                       T.StructField("epoch", T.LongType()), T.StructField("date", T.DateType())])
 ADMITTED_COLUMNS = ["kafka_partition", "kafka_offset", "batch_id", "event_time", "area", "city",
                     "user_id", "ad_id"]
+USER_KEY = ["date", "ad_id", "user_id"]
+GEO_KEY = ["date", "area", "city", "ad_id"]
 
 
 def _path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def ban_store(root: str) -> Store:
+    return Store(_path(root, "bans"), "user_id string, banned_batch long", ["user_id"])
+
+
+def count_store(root: str) -> Store:
+    return Store(_path(root, "counts"), "date date, ad_id string, user_id string, clicks long", USER_KEY)
+
+
+def total_store(root: str) -> Store:
+    return Store(_path(root, "totals"), "date date, area string, city string, ad_id string, clicks long", GEO_KEY)
+
+
+def admitted_store(root: str) -> Store:
+    return Store(_path(root, "admitted"), "kafka_partition int, kafka_offset long, batch_id long, event_time timestamp, "
+                                          "area string, city string, user_id string, ad_id string")
+
+
 def current_bans(spark: SparkSession, root: str, initial: DataFrame | None,
                  before_epoch: int | None = None) -> DataFrame:
     """``user_id, banned_batch`` of users banned as of epoch ``before_epoch`` (all epochs if None).
@@ -59,24 +70,13 @@ def current_bans(spark: SparkSession, root: str, initial: DataFrame | None,
     Initial bans have a null ``banned_batch``. A user is banned when the
     latest ban is newer than the latest manual unban.
     """
-    parts = []
+    bans = ban_store(root).read(spark, before_epoch)
     if initial is not None:
-        parts.append(initial.select("user_id", F.lit(None).cast("long").alias("banned_batch"),
-                                    F.lit(-1).cast("long").alias("epoch")))
-    logged = store.read_store(spark, _path(root, "bans"), BANS)
-    if logged is not None:
-        if before_epoch is not None:
-            logged = logged.where(F.col("epoch") < before_epoch)
-        parts.append(logged.select("user_id", "banned_batch", "epoch"))
-    schema = "user_id string, banned_batch long"
-    if not parts:
-        return spark.createDataFrame([], schema)
-    bans = parts[0]
-    for p in parts[1:]:
-        bans = bans.unionByName(p)
+        bans = bans.unionByName(initial.select("user_id", F.lit(None).cast("long").alias("banned_batch"),
+                                               F.lit(-1).cast("long").alias("epoch")))
     last = bans.groupBy("user_id").agg(F.max_by(F.struct("epoch", "banned_batch"), "epoch").alias("b"))
-    unbans = store.read_store(spark, _path(root, "unbans"), UNBANS)
-    if unbans is not None:
+    if store.exists(spark, _path(root, "unbans")):
+        unbans = spark.read.schema("user_id string, after_epoch long").parquet(_path(root, "unbans"))
         if before_epoch is not None:
             unbans = unbans.where(F.col("after_epoch") < before_epoch)
         lifted = unbans.groupBy("user_id").agg(F.max("after_epoch").alias("u"))
@@ -86,13 +86,7 @@ def current_bans(spark: SparkSession, root: str, initial: DataFrame | None,
 
 def last_epoch(spark: SparkSession, root: str) -> int:
     """The newest epoch that wrote admitted records or bans, -1 before any."""
-    epochs = []
-    for name, schema in (("admitted", None), ("bans", BANS)):
-        df = store.read_store(spark, _path(root, name), schema)
-        if df is not None:
-            epochs.append(df.agg(F.max("epoch")).first()[0])
-    epochs = [e for e in epochs if e is not None]
-    return max(epochs) if epochs else -1
+    return max((part.last for s in (ban_store(root), admitted_store(root)) for part in s.parts(spark)), default=-1)
 
 
 def unban_users(spark: SparkSession, root: str, user_ids: DataFrame) -> None:
@@ -102,8 +96,15 @@ def unban_users(spark: SparkSession, root: str, user_ids: DataFrame) -> None:
     rows.write.mode("append").parquet(_path(root, "unbans"))
 
 
+def _raised(changes: DataFrame, kept: Store, epoch: int) -> DataFrame:
+    """The clicks in ``changes`` on top of the totals that ``kept`` had before ``epoch``."""
+    before = store.within_days(kept.read(changes.sparkSession, epoch), changes).select(*kept.keys, F.col("clicks").alias("base"))
+    return (changes.join(before, list(kept.keys), "left")
+            .withColumn("clicks", F.coalesce("base", F.lit(0)) + F.col("clicks")).drop("base"))
+
+
 def process_batch(records: DataFrame, epoch: int, root: str, initial: DataFrame | None,
-                  threshold: int = 100, inclusive: bool = True) -> None:
+                  threshold: int = 100, inclusive: bool = True, totals: bool = False) -> None:
     """Apply one micro-batch of parsed records to the loop's stores."""
     spark = records.sparkSession
     bans = current_bans(spark, root, initial, epoch).withColumn("_banned", F.lit(True))
@@ -115,23 +116,15 @@ def process_batch(records: DataFrame, epoch: int, root: str, initial: DataFrame
                 .drop("_banned", "banned_batch"))
     eligible = store.materialize(eligible)
 
-    key = ["date", "ad_id", "user_id"]
-    counts_path = _path(root, "counts")
-    stored = store.read_store(spark, counts_path, COUNTS)
-    touched = eligible.select(*key).distinct()
-    if stored is not None:
-        base = (stored.join(touched.select("date").distinct(), "date", "left_semi")
-                .join(touched, key, "left_semi")
-                .select(*key, F.when(F.col("epoch") == epoch, F.col("prev_clicks"))
-                        .otherwise(F.col("clicks")).alias("base")))
-    else:
-        base = spark.createDataFrame([], "date date, ad_id string, user_id string, base long")
+    counts = count_store(root)
+    base = (store.within_days(counts.read(spark, epoch), eligible)
+            .join(eligible.select(*USER_KEY).distinct(), USER_KEY, "left_semi").select(*USER_KEY, F.col("clicks").alias("base")))
     over = (lambda c: c >= threshold) if inclusive else (lambda c: c > threshold)
     per_batch = (eligible.where(~F.col("_straggler"))
-                 .groupBy(*key, "batch_id").agg(F.count(F.lit(1)).alias("n")))
-    w = (Window.partitionBy(*key).orderBy("batch_id")
+                 .groupBy(*USER_KEY, "batch_id").agg(F.count(F.lit(1)).alias("n")))
+    w = (Window.partitionBy(*USER_KEY).orderBy("batch_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    running = (per_batch.join(base, key, "left")
+    running = (per_batch.join(base, USER_KEY, "left")
                .withColumn("total", F.coalesce("base", F.lit(0)) + F.sum("n").over(w)))
     new_bans = store.materialize(
         running.where(over(F.col("total"))).groupBy("user_id").agg(F.min("batch_id").alias("banned_batch")))
@@ -142,39 +135,30 @@ def process_batch(records: DataFrame, epoch: int, root: str, initial: DataFrame
                 .where(F.col("banned_batch").isNull() | (F.col("batch_id") <= F.col("banned_batch")))
                 .drop("banned_batch")
                 .persist(StorageLevel.MEMORY_AND_DISK))
-
     try:
-        updates = (admitted.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
-                   .join(base, key, "left")
-                   .select("ad_id", "user_id",
-                           (F.coalesce("base", F.lit(0)) + F.col("n")).alias("clicks"),
-                           F.coalesce("base", F.lit(0)).alias("prev_clicks"),
-                           F.lit(epoch).cast("long").alias("epoch"), "date"))
-        store.upsert(updates, counts_path, key, "date")
-
-        store.overwrite_partitions(new_bans.withColumn("epoch", F.lit(epoch).cast("long")),
-                                   _path(root, "bans"), "epoch")
-        store.overwrite_partitions(admitted.select(*ADMITTED_COLUMNS)
-                                   .withColumn("epoch", F.lit(epoch).cast("long")),
-                                   _path(root, "admitted"), "epoch")
+        for kept in [counts] + ([total_store(root)] if totals else []):
+            kept.add(_raised(admitted.groupBy(*kept.keys).agg(F.count(F.lit(1)).alias("clicks")), kept, epoch), epoch)
+        ban_store(root).add(new_bans, epoch)
+        admitted_store(root).add(admitted, epoch)
     finally:
         admitted.unpersist()
 
 
 def run_blacklist_loop(raw: DataFrame, root: str, checkpoint: str, initial_path: str | None = None,
                        threshold: int = 100, inclusive: bool = True, trigger: dict | None = None,
-                       dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
+                       dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY, totals: bool = False) -> StreamingQuery:
     """Start the feedback loop: drop clicks of banned users, count the rest, ban offenders.
 
     ``initial_path`` is the blacklist table (one ``user_id`` column) read again
-    for every micro-batch.
+    for every micro-batch. With ``totals`` the loop also keeps the admitted clicks
+    per day, area, city and ad (``admitted_totals``).
     """
     recs = record_stream(raw, dedupe_delay)
 
     def apply(batch_df, epoch_id):
         spark = batch_df.sparkSession
         initial = spark.read.parquet(initial_path).select("user_id") if initial_path else None
-        process_batch(batch_df, epoch_id, root, initial, threshold, inclusive)
+        process_batch(batch_df, epoch_id, root, initial, threshold, inclusive, totals)
 
     return _start(recs, checkpoint, trigger, "append", batch_fn=_persisted(apply))
 
@@ -186,16 +170,13 @@ def blacklist(spark: SparkSession, root: str, initial_path: str | None = None) -
 
 
 def admitted_records(spark: SparkSession, root: str) -> DataFrame:
-    df = store.read_store(spark, _path(root, "admitted"))
-    if df is None:
-        return spark.createDataFrame([], "kafka_partition int, kafka_offset bigint, batch_id bigint, "
-                                         "event_time timestamp, area string, city string, "
-                                         "user_id string, ad_id string")
-    return df.select(*ADMITTED_COLUMNS)
+    return admitted_store(root).read(spark).select(*ADMITTED_COLUMNS)
 
 
 def admitted_counts(spark: SparkSession, root: str) -> DataFrame:
-    df = store.read_store(spark, _path(root, "counts"), COUNTS)
-    if df is None:
-        return spark.createDataFrame([], "date date, ad_id string, user_id string, clicks bigint")
-    return df.select("date", "ad_id", "user_id", "clicks")
+    return count_store(root).read(spark).drop("epoch")
+
+
+def admitted_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Admitted clicks per (date, area, city, ad_id), as far as a loop with ``totals`` has come."""
+    return total_store(root).read(spark).drop("epoch")

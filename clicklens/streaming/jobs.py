@@ -25,12 +25,48 @@ from pyspark.sql.streaming import StreamingQuery
 from clicklens.functions.times import bucket_time, epoch_ms_date
 from clicklens.operators import ads
 from clicklens.streaming import store
+from clicklens.streaming.store import Store
 from clicklens.streaming.source import DEFAULT_DEDUPE_DELAY, parsed_stream, record_stream
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+# --- the stores that the jobs keep ---------------------------------------------
+
+def user_click_store(path: str) -> Store:
+    return Store(path, "date date, ad_id string, user_id string, clicks long", ("date", "ad_id", "user_id"))
+
+
+def geo_counter_store(path: str) -> Store:
+    return Store(path, "counter_field string, counter_value long", ("counter_field",))
+
+
+def late_click_store(path: str) -> Store:
+    return Store(path, "date date, clicks long, late_clicks long, max_delay_ms long", ("date",))
+
+
+def area_click_store(path: str) -> Store:
+    return Store(path, "date date, area string, ad_id string, clicks long", ("date", "area", "ad_id"))
+
+
+def ranking_store(path: str) -> Store:
+    """The ranked ads of a day, replaced together."""
+    return Store(path, "date date, area string, ad_id string, clicks long, rank int", ("date",), ("date", "area", "rank"))
+
+
+def ranking_json_store(path: str) -> Store:
+    return Store(path, "date date, area string, ads_json string", ("date",), ("date", "area"))
+
+
+def bucket_store(path: str) -> Store:
+    return Store(path, "bucket timestamp, clicks long", ("bucket",))
+
+
+def trend_store(path: str) -> Store:
+    return Store(path, "window_start timestamp, window_end timestamp, bucket timestamp, clicks long", ("window_start", "bucket"))
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int) -> Iterator[None]:
     """Streams started inside this block keep ``n`` state partitions.
@@ -106,17 +142,14 @@ def run_ad_log_ingest(raw: DataFrame, records_path: str, quarantine_path: str, c
 def run_ad_user_daily_clicks(raw: DataFrame, store_path: str, checkpoint: str,
                              trigger: dict | None = None,
                              dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Running clicks per (date, ad_id, user_id), upserted as absolute totals per micro-batch.
+    """Running clicks per (date, ad_id, user_id), kept as absolute totals in ``user_click_store``.
 
     No watermark on event time: a late click updates its own day and no key
     is ever evicted, as the totals must stay exact.
     """
     counts = ads.ad_user_daily_clicks(record_stream(raw, dedupe_delay))
 
-    def write(batch_df, _epoch):
-        store.write_counters(batch_df, store_path, ["date", "ad_id", "user_id"], "date")
-
-    return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
+    return _start(counts, checkpoint, trigger, batch_fn=_persisted(user_click_store(store_path).add))
 
 
 def run_detect_blacklist(raw: DataFrame, blacklist_path: str, checkpoint: str, threshold: int = 100,
@@ -137,56 +170,39 @@ def run_detect_blacklist(raw: DataFrame, blacklist_path: str, checkpoint: str, t
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 
 
-def geo_counter_day(field):
-    return F.substring(field, 1, 10)
-
-
 def run_area_city_ad_counters(raw: DataFrame, prior: DataFrame, store_path: str, checkpoint: str,
                               trigger: dict | None = None,
                               dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Keep ``<date>_<area>_<city>_<ad>`` -> total in a counter store, on top of prior totals.
+    """Keep ``<date>_<area>_<city>_<ad>`` -> total in ``geo_counter_store``, on top of prior totals.
 
     Spark's state holds the new clicks per key; each micro-batch writes
-    ``prior + new`` for the keys it updated. Keys only in ``prior`` are copied
-    into the store when it is first created.
+    ``prior + new`` for the keys it updated. The prior totals are put into the
+    store first; a start that was stopped while doing so does it again.
     """
-    spark = raw.sparkSession
     prior_totals = prior.select("counter_field",
                                 F.col("counter_value").try_cast("long").alias("prior_value"))
-    if store.read_store(spark, store_path) is None:
-        seeded = prior_totals.select("counter_field", F.col("prior_value").alias("counter_value"),
-                                     geo_counter_day("counter_field").alias("day"))
-        store.overwrite_partitions(seeded, store_path, "day")
+    totals_store = geo_counter_store(store_path)
+    totals_store.seed(prior_totals.withColumnRenamed("prior_value", "counter_value"))
     counts = ads.geo_counter_fields(ads.ad_geo_daily_clicks(record_stream(raw, dedupe_delay)))
 
-    def write(batch_df, _epoch):
-        totals = (batch_df.join(prior_totals, "counter_field", "left")
-                  .select("counter_field",
-                          (F.col("counter_value") + F.coalesce("prior_value", F.lit(0))).alias("counter_value"),
-                          geo_counter_day("counter_field").alias("day")))
-        store.upsert(totals, store_path, ["counter_field"], "day")
+    def write(batch_df, epoch):
+        total = F.col("counter_value") + F.coalesce("prior_value", F.lit(0))
+        totals_store.add(batch_df.join(prior_totals, "counter_field", "left").withColumn("counter_value", total), epoch)
 
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 
 
-
 def run_late_click_report(raw: DataFrame, store_path: str, checkpoint: str, trigger: dict | None = None,
                           dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Per event day: clicks, clicks that arrived after their UTC day ended, and the largest delay.
 
     Lets operators watch lateness while the topic is consumed. Spark's state
-    keeps one row per event day; each micro-batch upserts the absolute values
-    of the days it touched into a store partitioned by month, so a year of
-    days is twelve partitions. No watermark on event time: a click however
-    late still counts for its day.
+    keeps one row per event day; each micro-batch adds the absolute values of the
+    days it touched to ``late_click_store``. No watermark on event time: a click
+    however late still counts for its day.
     """
     report = ads.late_click_report(record_stream(raw, dedupe_delay))
-
-    def write(batch_df, _epoch):
-        store.upsert(batch_df.withColumn("month", F.date_format("date", "yyyy-MM")), store_path,
-                     ["date"], "month")
-
-    return _start(report, checkpoint, trigger, batch_fn=_persisted(write))
+    return _start(report, checkpoint, trigger, batch_fn=_persisted(late_click_store(store_path).add))
 
 
 # --- rankings -----------------------------------------------------------------
@@ -196,22 +212,22 @@ def run_top_ads_per_area(raw: DataFrame, totals_path: str, ranking_path: str, ch
                          dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
     """Refresh the top ads of every touched day after each micro-batch.
 
-    Running totals per (date, area, ad) are upserted first; the ranking of
-    each touched day is then recomputed from all of that day's totals (not
-    from the batch alone) and replaces that day's partition of the published
-    ranking. With ``shape`` (``object`` or ``array``) the published value is
-    one JSON snapshot per (date, area) instead of ranked rows.
+    Running totals per (date, area, ad) are stored first; the ranking of each
+    touched day is then recomputed from all of that day's totals (not from the
+    batch alone) and replaces the day in ``ranking_store``. With ``shape``
+    (``object`` or ``array``) the published value is one JSON snapshot per (date,
+    area) in ``ranking_json_store`` instead of ranked rows.
     """
     counts = ads.ad_area_daily_clicks(record_stream(raw, dedupe_delay))
 
-    def write(batch_df, _epoch):
-        spark = batch_df.sparkSession
-        store.upsert(batch_df, totals_path, ["date", "area", "ad_id"], "date")
-        touched = batch_df.select("date").distinct()
-        totals = store.read_store(spark, totals_path, batch_df.schema).join(touched, "date", "left_semi")
-        ranked = ads.rank_area_ads(totals, n)
-        out = ranked if shape is None else ads.ads_json(ranked, shape)
-        store.write_snapshot(out, ranking_path, "date")
+    totals_store = area_click_store(totals_path)
+    published = ranking_store(ranking_path) if shape is None else ranking_json_store(ranking_path)
+
+    def write(batch_df, epoch):
+        totals_store.add(batch_df, epoch)
+        totals = store.within_days(totals_store.read(batch_df.sparkSession), batch_df)
+        ranked = ads.rank_area_ads(totals.join(batch_df.select("date").distinct(), "date", "left_semi"), n)
+        published.add(ranked if shape is None else ads.ads_json(ranked, shape), epoch)
 
     return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
 
@@ -221,14 +237,9 @@ def run_top_ads_per_area(raw: DataFrame, totals_path: str, ranking_path: str, ch
 def run_click_buckets(raw: DataFrame, store_path: str, checkpoint: str, bucket_seconds: int = 10,
                       trigger: dict | None = None,
                       dedupe_delay: str | None = DEFAULT_DEDUPE_DELAY) -> StreamingQuery:
-    """Clicks per event-time bucket, upserted as absolute totals; nothing is dropped for lateness."""
-    counts = (ads.click_buckets(record_stream(raw, dedupe_delay), bucket_seconds)
-              .withColumn("day", epoch_ms_date(F.unix_millis("bucket"))))
-
-    def write(batch_df, _epoch):
-        store.upsert(batch_df, store_path, ["bucket"], "day")
-
-    return _start(counts, checkpoint, trigger, batch_fn=_persisted(write))
+    """Clicks per event-time bucket, kept as absolute totals in ``bucket_store``; nothing is dropped for lateness."""
+    counts = ads.click_buckets(record_stream(raw, dedupe_delay), bucket_seconds)
+    return _start(counts, checkpoint, trigger, batch_fn=_persisted(bucket_store(store_path).add))
 
 
 def run_arrival_click_trend(raw: DataFrame, store_path: str, checkpoint: str,
@@ -239,8 +250,8 @@ def run_arrival_click_trend(raw: DataFrame, store_path: str, checkpoint: str,
     """Per sliding window of arrival time, clicks per event-time bucket.
 
     The arrival-time watermark that bounds de-duplication also lets Spark drop
-    the state of windows that can no longer change. Each micro-batch upserts
-    the updated (window, bucket) totals, in time order within each file;
+    the state of windows that can no longer change. Each micro-batch adds
+    the updated (window, bucket) totals to ``trend_store``, in time order within each file;
     ``preview`` also prints them in that order.
     """
     recs = record_stream(raw, dedupe_delay)
@@ -248,10 +259,10 @@ def run_arrival_click_trend(raw: DataFrame, store_path: str, checkpoint: str,
                            bucket_time(F.unix_millis("event_time"), bucket_seconds).alias("bucket"))
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "bucket", "clicks", epoch_ms_date(F.unix_millis("w.start")).alias("day")))
+                      "bucket", "clicks"))
 
-    def write(batch_df, _epoch):
-        store.upsert(batch_df, store_path, ["window_start", "bucket"], "day", order=["window_start", "bucket"])
+    def write(batch_df, epoch):
+        trend_store(store_path).add(batch_df, epoch)
         if preview:
             batch_df.orderBy("window_start", "bucket").show(10, truncate=False)
 

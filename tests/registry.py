@@ -68,6 +68,7 @@ WITH_SQL = {
 }
 
 STREAMS_WITH_SQL = {
+    "admitted_clicks_stream_job": (streams.admitted_clicks_stream_job, streams.ADMITTED_CLICKS_STREAM_JOB_SQL),
     "ad_log_ingest": (streams.ad_log_ingest, streams.AD_LOG_INGEST_SQL),
     "stream_ad_user_daily_clicks": (streams.stream_ad_user_daily_clicks, streams.STREAM_AD_USER_DAILY_CLICKS_SQL),
     "stream_detect_blacklist": (streams.stream_detect_blacklist, streams.STREAM_DETECT_BLACKLIST_SQL),

@@ -110,13 +110,16 @@ def test_stream_loop_with_restart_equals_brute_force(spark, tmp_path, groups):
     for upto in (1, len(groups)):
         write_topic_files(lines, str(topic), groups[:upto])
         q = loop.run_blacklist_loop(read_ad_stream(spark, str(topic), max_files_per_trigger=1), state, ckpt,
-                                    init_path, THRESHOLD, trigger={"availableNow": True})
+                                    init_path, THRESHOLD, trigger={"availableNow": True}, totals=True)
         q.awaitTermination()
         assert q.exception() is None
     got = sorted(r.kafka_offset for r in loop.admitted_records(spark, state).collect())
     assert got == want_admitted
     bans = {r.user_id: r.banned_batch for r in loop.blacklist(spark, state, init_path).collect()}
     assert bans == want_bans
+    records = ads.ad_records(spark.createDataFrame(topic_rows(lines), schemas.ADS_LOG))
+    want_totals = ads.ad_geo_daily_clicks(records.where(F.col("kafka_offset").isin(want_admitted)))
+    assert sorted(map(tuple, loop.admitted_totals(spark, state).collect())) == sorted(map(tuple, want_totals.collect()))
 
 
 def test_manual_unban_is_undone_only_by_a_later_over_limit_click(spark, tmp_path):

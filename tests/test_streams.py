@@ -41,7 +41,7 @@ def same(a, b):
 def test_daily_user_counts(spark, tmp_path):
     out, ck = str(tmp_path / "totals"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_ad_user_daily_clicks(r, out, ck, {"availableNow": True}))
-    got = spark.read.parquet(out).select("date", "ad_id", "user_id", "clicks")
+    got = jobs.user_click_store(out).read(spark).drop("epoch")
     assert same(got, ads.ad_user_daily_clicks(recs))
 
 
@@ -49,21 +49,21 @@ def test_top_ads_snapshot(spark, tmp_path):
     tot, out, ck = str(tmp_path / "t"), str(tmp_path / "r"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path,
                         lambda r: jobs.run_top_ads_per_area(r, tot, out, ck, 3, None, {"availableNow": True}))
-    got = spark.read.parquet(out).select("date", "area", "ad_id", "clicks", "rank")
+    got = jobs.ranking_store(out).read(spark).drop("epoch")
     assert same(got, ads.top_ads_per_area(recs, 3))
 
 
 def test_click_buckets(spark, tmp_path):
     out, ck = str(tmp_path / "b"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_click_buckets(r, out, ck, 10, {"availableNow": True}))
-    assert same(spark.read.parquet(out).select("bucket", "clicks"), ads.click_buckets(recs, 10))
+    assert same(jobs.bucket_store(out).read(spark).drop("epoch"), ads.click_buckets(recs, 10))
 
 
 
 def test_late_click_report(spark, tmp_path):
     out, ck = str(tmp_path / "late"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_late_click_report(r, out, ck, {"availableNow": True}))
-    got = spark.read.parquet(out).select("date", "clicks", "late_clicks", "max_delay_ms")
+    got = jobs.late_click_store(out).read(spark).drop("epoch")
     assert same(got, ads.late_click_report(recs))
 
 
@@ -91,13 +91,13 @@ def test_state_partitions_are_fixed_in_the_checkpoint(spark, tmp_path):
     for f in offsets:
         meta = json.loads(f.read_text().splitlines()[1])
         assert meta["conf"][jobs.SHUFFLE_PARTITIONS] == "3"
-    assert same(spark.read.parquet(out).select("bucket", "clicks"), ads.click_buckets(recs, 10))
+    assert same(jobs.bucket_store(out).read(spark).drop("epoch"), ads.click_buckets(recs, 10))
 
 def test_arrival_trend_counts_each_record_in_six_windows(spark, tmp_path):
     out, ck = str(tmp_path / "w"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path, lambda r: jobs.run_arrival_click_trend(r, out, ck,
                                                                               trigger={"availableNow": True}))
-    total = spark.read.parquet(out).agg(F.sum("clicks")).first()[0]
+    total = jobs.trend_store(out).read(spark).agg(F.sum("clicks")).first()[0]
     assert total == 6 * recs.count()
     for file in (tmp_path / "w").rglob("*.parquet"):
         rows = [tuple(r) for r in spark.read.parquet(str(file)).select("window_start", "bucket").collect()]
@@ -127,7 +127,7 @@ def test_geo_counters_on_top_of_prior(spark, tmp_path):
     out, ck = str(tmp_path / "c"), str(tmp_path / "ck")
     recs = _drain_twice(spark, tmp_path,
                         lambda r: jobs.run_area_city_ad_counters(r, prior, out, ck, {"availableNow": True}))
-    got = {r.counter_field: r.counter_value for r in spark.read.parquet(out).collect()}
+    got = {r.counter_field: r.counter_value for r in jobs.geo_counter_store(out).read(spark).collect()}
     want = {r.counter_field: r.counter_value for r in ads.geo_counter_fields(ads.ad_geo_daily_clicks(recs)).collect()}
     want["2019-01-01_north_c1_1"] = want.get("2019-01-01_north_c1_1", 0) + 10
     want["2018-12-31_north_c1_1"] = want.get("2018-12-31_north_c1_1", 0) + 7
@@ -152,19 +152,6 @@ def test_stream_detect_blacklist(spark, tmp_path, inclusive):
     assert same(got.select("user_id"), ads.detect_blacklist(recs, 5, inclusive))
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
-    from clicklens.streaming import store
-    path = str(tmp_path / "store")
-    first = spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2")], "k string, v long, day string")
-    store.upsert(first, path, ["k"], "day")
-    update = spark.createDataFrame([("a", 5, "d1"), ("e", 1, "d3")], "k string, v long, day string")
-    store.upsert(update, path, ["k"], "day")
-    once = sorted(map(tuple, spark.read.parquet(path).select("k", "v", "day").collect()))
-    store.upsert(update, path, ["k"], "day")
-    twice = sorted(map(tuple, spark.read.parquet(path).select("k", "v", "day").collect()))
-    assert once == twice == [("a", 5, "d1"), ("b", 2, "d1"), ("c", 3, "d2"), ("e", 1, "d3")]
-
-
 def test_ingested_records_feed_the_batch_operators(spark, tmp_path):
     from clicklens.sources.tables import read_ad_records
     rec, bad, ck = str(tmp_path / "rec"), str(tmp_path / "bad"), str(tmp_path / "ck")
