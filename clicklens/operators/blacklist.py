@@ -16,8 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicklens.functions.times import epoch_ms_date
 from clicklens.operators.ads import RECORD_COLUMNS, detect_blacklist, exclude_users, with_event_day
 from clicklens.operators.ranking import top_n_per_group
+from clicklens.operators.sessions import next_actions
 
 
 def _over(col, threshold: int, inclusive: bool):
@@ -95,3 +97,28 @@ def blacklist_merge(records: DataFrame, stored: DataFrame, threshold: int = 100,
     detected = (detect_blacklist(records, threshold, inclusive)
                 .join(initial, "user_id", "left_anti").withColumn("source", F.lit("detected")))
     return initial.unionByName(detected)
+
+
+def ad_billing(records: DataFrame, initial: DataFrame | None = None, threshold: int = 100,
+               repeat_ms: int = 60_000) -> DataFrame:
+    """Per (date, ad_id): all clicks, those of banned users, quick repeats, and the billable rest.
+
+    A repeat follows an admitted click of the same user on the same ad within
+    ``repeat_ms``. It is counted from the click before it, so that the clicks of
+    one bot on one ad can be ordered in time buckets by many tasks.
+    """
+    admitted = enforce_blacklist(records, initial, threshold)
+    followed = next_actions(admitted.select("user_id", "ad_id", F.lit(0).cast("long").alias("page_id"),
+                                            F.col("event_time").alias("action_time")), ["user_id", "ad_id"])
+    repeats = followed.where(F.col("next_ms") - F.col("action_ms") <= repeat_ms).select(
+        epoch_ms_date("next_ms").alias("date"), "ad_id")
+
+    def counted(df, name):
+        return df.select("date", "ad_id", F.lit(name).alias("kind"))
+
+    kinds = (counted(with_event_day(records), "click").unionByName(counted(with_event_day(admitted), "admitted"))
+             .unionByName(counted(repeats, "repeated")))
+    counts = kinds.groupBy("date", "ad_id").agg(*[F.count_if(F.col("kind") == k).alias(k)
+                                                  for k in ("click", "admitted", "repeated")])
+    return counts.select("date", "ad_id", F.col("click").alias("clicks"), (F.col("click") - F.col("admitted")).alias("banned"),
+                         "repeated", (F.col("admitted") - F.col("repeated")).alias("billable"))

@@ -177,3 +177,25 @@ def session_length_distribution(actions: DataFrame) -> DataFrame:
     counts = long.groupBy("measure", "bucket").agg(F.count(F.lit(1)).alias("sessions"))
     total = F.sum("sessions").over(Window.partitionBy("measure"))
     return counts.withColumn("share", F.col("sessions") / total)
+
+
+def crawler_sessions(actions: DataFrame, least: int = 30, within_seconds: int = 60, bucket_seconds: int = 3600) -> DataFrame:
+    """Sessions with at least ``least`` actions in less than ``within_seconds``, with the largest such number.
+
+    Actions are counted per second first. A session is cut into time buckets,
+    and the last seconds of each are also put into the next one, so that every
+    stretch of time lies in one bucket and a long session is spread over tasks.
+    """
+    acts = _action_ms(actions)
+    seconds = (acts.groupBy("session_id", F.floor(F.col("_ms") / 1000).alias("second"))
+               .agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("user_id")))
+    bucket = F.floor(F.col("second") / bucket_seconds)
+    later = F.floor((F.col("second") + within_seconds - 1) / bucket_seconds)
+    stretch = (Window.partitionBy("session_id", "bucket").orderBy("second")
+               .rangeBetween(1 - within_seconds, Window.currentRow))
+    counted = (seconds.select("*", F.explode(F.array_distinct(F.array(bucket, later))).alias("bucket"))
+               .withColumn("peak", F.sum("n").over(stretch))
+               .withColumn("own", F.col("bucket") == bucket))
+    return (counted.groupBy("session_id")
+            .agg(F.min("user_id").alias("user_id"), F.sum(F.when(F.col("own"), F.col("n"))).alias("actions"),
+                 F.max("peak").alias("peak_actions")).where(F.col("peak_actions") >= least))

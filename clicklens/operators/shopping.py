@@ -96,3 +96,74 @@ def category_purchase_funnel(actions: DataFrame) -> DataFrame:
     return reached.groupBy("category_id").agg(
         F.count(F.lit(1)).alias("clicked"), F.count_if(F.col("orders") > 0).alias("ordered"),
         F.count_if(F.col("paid_orders") > 0).alias("paid"))
+
+
+def unpaid_orders(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per user and product, the orders after the last payment for it; one payment settles all orders up to its second."""
+    key = ["user_id", "product_id"]
+
+    def listed(column):
+        return (actions.where(F.col(column).isNotNull())
+                .select("user_id", action_ms(actions).alias("ms"), F.explode(id_tokens(column)).alias("product_id")))
+
+    paid = listed("pay_product_ids").groupBy(*key).agg(F.max("ms").alias("paid"))
+    still_open = (listed("order_product_ids").distinct().join(paid, key, "left")
+                  .where(F.col("paid").isNull() | (F.col("ms") > F.col("paid")))
+                  .groupBy(*key).agg(F.count(F.lit(1)).alias("open_orders"), F.min("ms").alias("first"), F.max("ms").alias("last")))
+    return still_open.join(product_names(products, "product_id", "product_name"), "product_id", "left").select(
+        *key, "product_name", "open_orders", F.timestamp_millis("first").alias("first_ordered"),
+        F.timestamp_millis("last").alias("last_ordered"))
+
+
+def user_recommendations(actions: DataFrame, products: DataFrame, n: int = 10, n_others: int = 5) -> DataFrame:
+    """Per user, ``n`` products that others order together with the user's own, and that the user never had.
+
+    A product scores the orders that hold it together with each of the user's
+    products, as far as it is among the ``n_others`` leading ones of that product.
+    """
+    def owned(column):
+        return actions.select("user_id", F.explode(id_tokens(column)).alias("product_id")).distinct()
+
+    others = ordered_together(actions, products, n_others).select("product_id", "other_id", "together")
+    ordered = owned("order_product_ids")
+    scores = (ordered.join(others, "product_id").groupBy("user_id", F.col("other_id").alias("product_id"))
+              .agg(F.sum("together").alias("score"))
+              .join(ordered.unionByName(owned("pay_product_ids")), ["user_id", "product_id"], "left_anti"))
+    top = top_n_per_group(scores, ["user_id"], [F.col("score").desc(), F.col("product_id").asc()], n)
+    return top.join(product_names(products, "product_id", "product_name"), "product_id", "left").select(
+        "user_id", "rank", "product_id", "product_name", "score")
+
+
+def product_sellers(products: DataFrame) -> DataFrame:
+    """``product_id`` (as text), ``owner`` and ``shop`` of every product; malformed details give ``unknown``."""
+    details = F.try_parse_json("extend_info")
+
+    def text(name):
+        value = F.try_variant_get(details, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(details, f"$.{name}", "string"))
+
+    partner = (text("owner") == "partner") & (text("shop") != "")
+    return products.select(F.col("product_id").cast("string").alias("product_id"),
+                           F.when(text("owner") == "self", "self").when(partner, "partner").otherwise("unknown").alias("owner"),
+                           F.when(partner, text("shop")).alias("shop"))
+
+
+def seller_report(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Per seller: products, clicks, ordered and paid products, and users who paid. A row counts as its first kind."""
+    clicked = is_click("click_product_id")
+    order, pay = F.col("order_product_ids"), F.col("pay_product_ids")
+    kind = F.when(clicked, "clicks").when(order.isNotNull(), "orders").when(pay.isNotNull(), "payments")
+    ids = (F.when(clicked, F.array(F.col("click_product_id").cast("string"))).when(order.isNotNull(), id_tokens(order))
+           .when(pay.isNotNull(), id_tokens(pay)))
+    kinds = ("clicks", "orders", "payments")
+    events = (actions.select("user_id", kind.alias("kind"), F.explode(ids).alias("product_id"))
+              .groupBy("product_id", "user_id").agg(*[F.count_if(F.col("kind") == k).alias(k) for k in kinds]))
+    sellers = product_sellers(products)
+    sold = events.join(sellers, "product_id", "left").select(
+        F.coalesce("owner", F.lit("unknown")).alias("owner"), "shop", "user_id", F.lit(0).alias("products"), *kinds)
+    offered = sellers.select("owner", "shop", F.lit(None).cast("long").alias("user_id"), F.lit(1).alias("products"),
+                             *[F.lit(0).cast("long").alias(k) for k in kinds])
+    counts = ("products", *kinds)
+    per_user = sold.unionByName(offered).groupBy("owner", "shop", "user_id").agg(*[F.sum(c).alias(c) for c in counts])
+    return per_user.groupBy("owner", "shop").agg(*[F.sum(c).alias(c) for c in counts],
+                                                 F.count_if(F.col("payments") > 0).alias("buyers"))

@@ -174,6 +174,17 @@ w AS (SELECT b, clicks, b - k * 10000 AS s FROM b, (SELECT unnest(range(0, 6)) A
 SELECT epoch_ms(s) AS window_start, epoch_ms(s + 60000) AS window_end, epoch_ms(b) AS bucket, clicks FROM w
 """
 
+# A click is repeated if the same user's admitted click before it on the same ad is at most a minute older.
+AD_BILLING_SQL = f"""
+WITH {ENFORCE_CTE},
+g AS (SELECT date, ad_id, ms - lag(ms) OVER (PARTITION BY user_id, ad_id ORDER BY ms) <= 60000 AS repeated FROM adm),
+a AS (SELECT date, ad_id, count(*) AS admitted, count(*) FILTER (repeated) AS repeated FROM g GROUP BY ALL),
+c AS (SELECT date, ad_id, count(*) AS clicks FROM rec GROUP BY ALL)
+SELECT date, ad_id, clicks, clicks - coalesce(admitted, 0) AS banned, coalesce(repeated, 0) AS repeated,
+       coalesce(admitted, 0) - coalesce(repeated, 0) AS billable
+FROM c LEFT JOIN a USING (date, ad_id)
+"""
+
 LATE_CLICK_REPORT_SQL = f"""
 WITH {RECORDS_CTE}
 SELECT date, count(*) AS clicks,
@@ -187,6 +198,9 @@ FROM rec GROUP BY date
 USER_AD = ("event_time", "ad_id", "user_id")
 GEO = ("event_time", "area", "city", "ad_id")
 AREA_AD = ("event_time", "area", "ad_id")
+# Those that the blacklist loop needs; all but the arrival time for its admitted records.
+BATCH_USER_AD = ("batch_id", *USER_AD)
+ADMITTED = ("batch_id", "event_time", "area", "city", "user_id", "ad_id")
 
 
 def records(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -219,15 +233,15 @@ def detect_blacklist_strict(spark: SparkSession, base: str) -> DataFrame:
 
 
 def enforce_blacklist(spark: SparkSession, base: str) -> DataFrame:
-    return bl.enforce_blacklist(records(spark, base), _blacklist(spark, base), 100)
+    return bl.enforce_blacklist(records(spark, base, *ADMITTED), _blacklist(spark, base), 100)
 
 
 def ban_events(spark: SparkSession, base: str) -> DataFrame:
-    return bl.ban_events(records(spark, base), _blacklist(spark, base), 100)
+    return bl.ban_events(records(spark, base, *BATCH_USER_AD), _blacklist(spark, base), 100)
 
 
 def admitted_geo_daily_clicks(spark: SparkSession, base: str) -> DataFrame:
-    admitted = bl.enforce_blacklist(records(spark, base), _blacklist(spark, base), 100)
+    admitted = bl.enforce_blacklist(records(spark, base, *ADMITTED), _blacklist(spark, base), 100)
     return ads.ad_geo_daily_clicks(admitted)
 
 
@@ -297,3 +311,8 @@ def click_trend(spark: SparkSession, base: str) -> DataFrame:
 
 def late_click_report(spark: SparkSession, base: str) -> DataFrame:
     return ads.late_click_report(records(spark, base, "arrival_time", "event_time"))
+
+
+def ad_billing_job(spark: SparkSession, base: str) -> DataFrame:
+    """Per day and ad, the clicks that its advertiser pays for, and those of banned users and quick repeats."""
+    return bl.ad_billing(records(spark, base, *ADMITTED), _blacklist(spark, base))

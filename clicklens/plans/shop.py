@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.operators import ads, attribution, categories, customers, shopping
+from clicklens.operators import ads, attribution, categories, customers, sessions, shopping
 from clicklens.operators.ranking import top_n_per_group
 from clicklens.plans.adclicks import RECORDS_CTE
 from clicklens.plans.loads import load_user_visit_action
 from clicklens.plans.offline import DAILY_CATEGORY_COUNTS_SQL
 from clicklens.session import new_work_dir
-from clicklens.sources.catalog import save_table
+from clicklens.sources.catalog import append_rows, save_table
 from clicklens.sources.tables import read_actions, read_ads_log, read_table
 
 AD_PAYMENT_ATTRIBUTION_SQL = f"""
@@ -103,6 +103,54 @@ WITH r AS (SELECT CAST(date AS DATE) AS date, category_id, click_count, order_co
 SELECT r.*, b.rank AS previous_rank FROM r LEFT JOIN r b ON b.category_id = r.category_id AND b.date = r.date - 1
 """
 
+CRAWLER_FILTER_SQL = """
+WITH w AS (SELECT session_id, user_id, count(*) OVER (
+             PARTITION BY session_id ORDER BY strptime(action_time, '%Y-%m-%d %H:%M:%S')
+             RANGE BETWEEN INTERVAL 59 SECOND PRECEDING AND CURRENT ROW) AS n FROM user_visit_action)
+SELECT session_id, min(user_id) AS user_id, count(*) AS actions, max(n) AS peak_actions
+FROM w GROUP BY session_id HAVING max(n) >= 30
+"""
+
+UNPAID_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT user_id, action_time AS t, unnest(string_split(order_product_ids, ',')) AS product_id FROM user_visit_action),
+p AS (SELECT user_id, product_id, max(t) AS paid
+      FROM (SELECT user_id, action_time AS t, unnest(string_split(pay_product_ids, ',')) AS product_id FROM user_visit_action)
+      GROUP BY 1, 2)
+SELECT user_id, o.product_id, any_value(product_name) AS product_name, count(*) AS open_orders,
+       strptime(min(t), '%Y-%m-%d %H:%M:%S') AS first_ordered, strptime(max(t), '%Y-%m-%d %H:%M:%S') AS last_ordered
+FROM o LEFT JOIN p USING (user_id, product_id) LEFT JOIN product_info i ON CAST(i.product_id AS VARCHAR) = o.product_id
+WHERE o.product_id <> '' AND (paid IS NULL OR t > paid) GROUP BY 1, 2
+"""
+
+USER_RECOMMENDATIONS_SQL = f"""
+WITH tog AS ({ORDERED_TOGETHER_SQL}),
+o AS (SELECT DISTINCT user_id, unnest(string_split(order_product_ids, ',')) AS product_id FROM user_visit_action),
+p AS (SELECT DISTINCT user_id, unnest(string_split(pay_product_ids, ',')) AS product_id FROM user_visit_action),
+s AS (SELECT user_id, other_id AS product_id, CAST(sum(together) AS BIGINT) AS score FROM o JOIN tog USING (product_id) GROUP BY 1, 2),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INTEGER) AS rank
+      FROM s ANTI JOIN (FROM o UNION ALL FROM p) USING (user_id, product_id) QUALIFY rank <= 10)
+SELECT user_id, rank, r.product_id, product_name, score
+FROM r LEFT JOIN product_info i ON CAST(i.product_id AS VARCHAR) = r.product_id
+"""
+
+SELLER_REPORT_SQL = """
+WITH j AS (SELECT CAST(product_id AS VARCHAR) AS id, TRY_CAST(extend_info AS JSON) AS j FROM product_info),
+t AS (SELECT id, CASE WHEN json_type(j, '$.owner') = 'VARCHAR' THEN j->>'$.owner' END AS owner,
+             CASE WHEN json_type(j, '$.shop') = 'VARCHAR' THEN j->>'$.shop' END AS shop FROM j),
+s AS (SELECT id, CASE WHEN owner = 'self' THEN 'self' WHEN owner = 'partner' AND shop <> '' THEN 'partner' ELSE 'unknown' END AS owner,
+             CASE WHEN owner = 'partner' AND shop <> '' THEN shop END AS shop FROM t),
+r AS (SELECT user_id, CASE WHEN click_product_id <> -1 THEN 'click' WHEN order_product_ids IS NOT NULL THEN 'order' ELSE 'pay' END AS kind,
+             CASE WHEN click_product_id <> -1 THEN CAST(click_product_id AS VARCHAR)
+                  ELSE coalesce(order_product_ids, pay_product_ids) END AS ids FROM user_visit_action),
+e AS (SELECT user_id, kind, unnest(string_split(ids, ',')) AS id FROM r),
+x AS (SELECT coalesce(owner, 'unknown') AS owner, shop, user_id, kind FROM e LEFT JOIN s USING (id) WHERE id <> ''
+      UNION ALL SELECT owner, shop, NULL, 'product' FROM s)
+SELECT owner, shop, count(*) FILTER (kind = 'product') AS products, count(*) FILTER (kind = 'click') AS clicks,
+       count(*) FILTER (kind = 'order') AS orders, count(*) FILTER (kind = 'pay') AS payments,
+       count(DISTINCT user_id) FILTER (kind = 'pay') AS buyers
+FROM x GROUP BY owner, shop
+"""
+
 
 def ad_payment_attribution_job(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per ad, and the payments whose user clicked it last in the 24 hours before."""
@@ -152,3 +200,29 @@ def daily_category_ranking_job(spark: SparkSession, base: str, actions_table: st
     load_user_visit_action(spark, base, actions_table)
     ranking = daily_category_ranking(read_actions(spark, base, table=actions_table))
     return save_table(ranking, table, path=f"{new_work_dir(spark, 'catalog')}/{table}")
+
+
+def crawler_filter_job(spark: SparkSession, base: str, table: str = "human_visit_action") -> DataFrame:
+    """The sessions that crawlers run; the actions of all others are stored in ``table``."""
+    log = read_actions(spark, base)
+    root = new_work_dir(spark, "catalog")
+    # Stored as well, so that the report and the filter share one search.
+    found = append_rows(sessions.crawler_sessions(log), f"{root}/crawler_sessions")
+    save_table(log.join(found.select("session_id"), "session_id", "left_anti").select(*log.columns), table, ["date"],
+               f"{root}/{table}")
+    return found
+
+
+def unpaid_orders_job(spark: SparkSession, base: str) -> DataFrame:
+    """Products that a user ordered and has not paid for since."""
+    return shopping.unpaid_orders(read_actions(spark, base), read_table(spark, base, "product_info"))
+
+
+def user_recommendations_job(spark: SparkSession, base: str) -> DataFrame:
+    """For every customer ten products that are often ordered with their own."""
+    return shopping.user_recommendations(read_actions(spark, base), read_table(spark, base, "product_info"))
+
+
+def seller_report_job(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks, orders, payments and buyers per seller."""
+    return shopping.seller_report(read_actions(spark, base), read_table(spark, base, "product_info"))

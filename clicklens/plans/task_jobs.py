@@ -1,7 +1,9 @@
 """Per-condition jobs over the action log, run for one task or all of them.
 
 Each job parses the conditions table, computes every selected task in one
-plan and, when given a sink, appends the rows tagged with their task id.
+plan and, when given a sink, appends the rows tagged with their task id: to the
+result table ``table``, to a Parquet folder ``path``, or to a table of a SQL
+database, for which ``database`` holds the arguments of ``write_jdbc``.
 """
 
 from __future__ import annotations
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clicklens.plans import tasks
 from clicklens.plans.conditions import parse_task_conditions
-from clicklens.session import new_work_dir
-from clicklens.sources.catalog import append_rows, append_table
+from clicklens.sources.catalog import append_rows, append_run
+from clicklens.sources.jdbc import write_jdbc
 from clicklens.sources.tables import read_actions, read_table
 
 # Job conditions with open bounds as NULL; bounds compare as yyyy-MM-dd text.
@@ -136,11 +138,14 @@ def _inputs(spark: SparkSession, base: str, task_id: str | None):
     return read_actions(spark, base), parse_task_conditions(conds)
 
 
-def _store(df: DataFrame, table: str | None, path: str | None) -> DataFrame:
+def _store(df: DataFrame, table: str | None, path: str | None, database: dict[str, str] | None) -> DataFrame:
+    """The rows of ``df``, read back from the first place they were appended to."""
     if path:
-        return append_rows(df, path)
+        df = append_rows(df, path)
     if table:
-        return append_table(df, table)
+        df = append_run(df, table)
+    if database:
+        write_jdbc(df, **database)
     return df
 
 
@@ -154,57 +159,65 @@ def filtered_action_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_top10_job(spark: SparkSession, base: str, task_id: str | None = None,
-                       table: str | None = None, path: str | None = None) -> DataFrame:
+                       table: str | None = None, path: str | None = None,
+                       database: dict[str, str] | None = None) -> DataFrame:
     """Top 10 categories per task, appended to ``table`` (catalog) or ``path`` (Parquet)."""
     actions, parsed = _inputs(spark, base, task_id)
-    return _store(tasks.category_top10(actions, parsed, 10), table, path)
+    return _store(tasks.category_top10(actions, parsed, 10), table, path, database)
 
 
 def category_session_top10_job(spark: SparkSession, base: str, task_id: str | None = None,
-                               table: str | None = None, path: str | None = None) -> DataFrame:
+                               table: str | None = None, path: str | None = None,
+                               database: dict[str, str] | None = None) -> DataFrame:
     """Top 10 sessions of each top-10 category per task, appended like ``category_top10_job``."""
     actions, parsed = _inputs(spark, base, task_id)
-    return _store(tasks.category_session_top10(actions, parsed, 10, 10), table, path)
+    return _store(tasks.category_session_top10(actions, parsed, 10, 10), table, path, database)
 
 
 def page_flow_job(spark: SparkSession, base: str, task_id: str | None = None,
-                  table: str | None = None, path: str | None = None) -> DataFrame:
+                  table: str | None = None, path: str | None = None,
+                  database: dict[str, str] | None = None) -> DataFrame:
     """Single-hop conversion per task and hop, with a printable ``a-b=pct%`` line."""
     actions, parsed = _inputs(spark, base, task_id)
-    return _store(tasks.page_flow(actions, parsed), table, path)
+    return _store(tasks.page_flow(actions, parsed), table, path, database)
 
 
 def page_dwell_job(spark: SparkSession, base: str, task_id: str | None = None,
-                   table: str | None = None, path: str | None = None) -> DataFrame:
+                   table: str | None = None, path: str | None = None,
+                   database: dict[str, str] | None = None) -> DataFrame:
     """Mean page dwell per task and page, with a printable ``page=ms`` line."""
     actions, parsed = _inputs(spark, base, task_id)
-    return _store(tasks.page_dwell_by_task(actions, parsed), table, path)
+    return _store(tasks.page_dwell_by_task(actions, parsed), table, path, database)
 
 
 def page_funnel_job(spark: SparkSession, base: str, task_id: str | None = None,
-                    table: str | None = None, path: str | None = None) -> DataFrame:
+                    table: str | None = None, path: str | None = None,
+                    database: dict[str, str] | None = None) -> DataFrame:
     """Per task and step of its page path, the sessions that get there in order."""
     actions, parsed = _inputs(spark, base, task_id)
-    return _store(tasks.page_funnel(actions, parsed), table, path)
+    return _store(tasks.page_funnel(actions, parsed), table, path, database)
 
 
 def run_category_top10_job(spark: SparkSession, base: str) -> DataFrame:
-    """All conditions, stored in a fresh ``category_top10`` Parquet table."""
-    return category_top10_job(spark, base, path=new_work_dir(spark, "category_top10"))
+    """All conditions, appended to the result table ``category_top10``."""
+    return category_top10_job(spark, base, table="category_top10")
 
 
 def run_category_session_top10_job(spark: SparkSession, base: str) -> DataFrame:
-    """All conditions, stored in a fresh ``category_top10_session_count`` Parquet table."""
-    return category_session_top10_job(spark, base, path=new_work_dir(spark, "category_top10_session_count"))
+    """All conditions, appended to the result table ``category_top10_session_count``."""
+    return category_session_top10_job(spark, base, table="category_top10_session_count")
 
 
 def run_page_flow_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_flow_job(spark, base, path=new_work_dir(spark, "page_flow"))
+    """All conditions, appended to the result table ``page_flow``."""
+    return page_flow_job(spark, base, table="page_flow")
 
 
 def run_page_dwell_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_dwell_job(spark, base, path=new_work_dir(spark, "page_dwell"))
+    """All conditions, appended to the result table ``page_dwell``."""
+    return page_dwell_job(spark, base, table="page_dwell")
 
 
 def run_page_funnel_job(spark: SparkSession, base: str) -> DataFrame:
-    return page_funnel_job(spark, base, path=new_work_dir(spark, "page_funnel"))
+    """All conditions, appended to the result table ``page_funnel``."""
+    return page_funnel_job(spark, base, table="page_funnel")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -34,10 +36,19 @@ def save_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
     return spark.table(name)
 
 
-def append_table(df: DataFrame, name: str) -> DataFrame:
-    """Append ``df`` to a catalog table, creating it on first use."""
-    df.write.mode("append").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+def append_run(df: DataFrame, name: str) -> DataFrame:
+    """Append ``df`` to the result table ``name``, creating it on first use; return the rows of this run.
+
+    The table lies in the session's warehouse folder and keeps the rows of all
+    runs, told apart by its column ``run_id``.
+    """
+    spark, run_id = df.sparkSession, str(uuid.uuid4())
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/results/{name}"
+    with_task_id(df, run_id, "run_id").write.mode("append").parquet(folder)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, folder, "parquet")
+    spark.catalog.refreshTable(name)
+    return spark.table(name).where(F.col("run_id") == run_id).drop("run_id")
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -49,22 +60,14 @@ def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.parquet(path)
 
 
-def read_rows(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def with_task_id(df: DataFrame, task_id: str | None = None, col: str = "task_id") -> DataFrame:
     """Tag every row with one run id: ``task_id``, or a random UUID drawn once for the run."""
-    import uuid
-
-    from pyspark.sql import functions as F
-
     return df.withColumn(col, F.lit(task_id or str(uuid.uuid4())))
 
 
-def preview(df: DataFrame, n: int = 10) -> None:
-    """Print the first ``n`` rows; a streaming DataFrame is printed per micro-batch to the console."""
+def preview(df: DataFrame, n: int = 10) -> StreamingQuery | None:
+    """Print the first ``n`` rows; of a streaming DataFrame, those of every micro-batch, by the query returned."""
     if df.isStreaming:
-        df.writeStream.format("console").option("numRows", str(n)).option("truncate", "false").start()
-    else:
-        df.show(n, truncate=False)
+        return df.writeStream.format("console").option("numRows", str(n)).option("truncate", "false").start()
+    df.show(n, truncate=False)
+    return None

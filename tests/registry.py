@@ -64,6 +64,11 @@ WITH_SQL = {
     "user_retention": (shop.user_retention, shop.USER_RETENTION_SQL),
     "customer_group_report_job": (shop.customer_group_report_job, shop.CUSTOMER_GROUP_REPORT_SQL),
     "daily_category_ranking_job": (shop.daily_category_ranking_job, shop.DAILY_CATEGORY_RANKING_SQL),
+    "crawler_filter_job": (shop.crawler_filter_job, shop.CRAWLER_FILTER_SQL),
+    "unpaid_orders_job": (shop.unpaid_orders_job, shop.UNPAID_ORDERS_SQL),
+    "user_recommendations_job": (shop.user_recommendations_job, shop.USER_RECOMMENDATIONS_SQL),
+    "seller_report_job": (shop.seller_report_job, shop.SELLER_REPORT_SQL),
+    "ad_billing_job": (adclicks.ad_billing_job, adclicks.AD_BILLING_SQL),
     "category_product_top": (offline.category_product_top, offline.CATEGORY_PRODUCT_TOP_SQL),
 }
 

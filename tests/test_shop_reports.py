@@ -4,10 +4,11 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicklens import schemas
 from clicklens.functions.ad_lines import epoch_ms_field, line_fields
-from clicklens.operators import actions, attribution, customers, shopping
+from clicklens.operators import actions, attribution, blacklist, customers, sessions, shopping
 from clicklens.plans import shop, tasks
 from clicklens.plans.conditions import parse_task_conditions
 
@@ -162,3 +163,54 @@ def test_malformed_dates_times_and_ad_lines(spark):
     assert rows_of(actions.action_rejects(table), "date", "action_time") == sorted(bad, key=str)
     lines = spark.createDataFrame([("12\n a b c d",), ("12 a b c d",)], "line string")
     assert {r[0] for r in lines.select(epoch_ms_field(line_fields())).collect()} == {None, 12}
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600])
+def test_crawlers_are_sessions_with_many_actions_in_a_minute(spark, bucket_seconds):
+    start = dt.datetime(2025, 6, 10, 23, 59, 30)
+
+    def at(session, user, *seconds):
+        return [row(str(start + dt.timedelta(seconds=s)), session=session, user=user) for s in seconds]
+
+    # Thirty actions across midnight, thirty of which the last is a full minute after the first, and a repeated row.
+    table = log(spark, *at("a", 3, *range(0, 60, 2)), *at("a", 2, 5000), *at("b", 1, *range(0, 58, 2), 60), *at("c", 1, *[7] * 31))
+    found = sessions.crawler_sessions(table, bucket_seconds=bucket_seconds)
+    assert rows_of(found, "session_id", "user_id", "actions", "peak_actions") == [("a", 2, 31, 30), ("c", 1, 31, 31)]
+
+
+def test_quick_repeats_and_banned_clicks_are_not_billed(spark):
+    midnight = 1_749_600_000_000
+    times = [("1", -30_000), ("1", 20_000), ("1", 80_000), ("1", 140_001), ("1", 140_001), ("2", 0), ("3", 0)]
+    records = (clicks(spark, [(u, midnight + ms, "a") for u, ms in times]).withColumn("batch_id", F.lit(0).cast("long"))
+               .select("*", *[F.lit("x").alias(c) for c in ("area", "city")], F.lit(0).alias("kafka_partition"),
+                       F.lit(0).alias("kafka_offset")))
+    found = blacklist.ad_billing(records, spark.createDataFrame([("3",)], "user_id string"))
+    assert rows_of(found, "date", "clicks", "banned", "repeated", "billable") == [
+        (dt.date(2025, 6, 10), 1, 0, 0, 1), (dt.date(2025, 6, 11), 6, 1, 3, 2)]
+
+
+def test_a_payment_settles_the_orders_up_to_its_second(spark):
+    table = log(spark, row("10:00:00", order_product_ids="1,2,,2"), row("10:00:00", order_product_ids="1"), row("10:00:05", pay_product_ids="1"),
+                row("10:00:05", session="t", order_product_ids="1"), row("10:00:06", order_product_ids="2"),
+                row("10:00:09", user=2, order_product_ids="1", pay_product_ids="3"))
+    names = spark.createDataFrame([(2, "two", None)], schemas.TABLES["product_info"])
+    assert rows_of(shopping.unpaid_orders(table, names).withColumn("first", F.date_format("first_ordered", "HH:mm:ss")),
+                   "user_id", "product_id", "product_name", "open_orders", "first") == [
+        (1, "2", "two", 2, "10:00:00"), (2, "1", None, 1, "10:00:09")]
+
+
+def test_recommendations_leave_out_what_a_user_has(spark):
+    table = log(spark, row("10:00:00", order_product_ids="1,2,3"), row("10:00:00", order_product_ids="1,2"),
+                row("10:00:00", user=2, order_product_ids="1"), row("10:00:00", user=3, order_product_ids="3", pay_product_ids="1"))
+    found = shopping.user_recommendations(table, spark.createDataFrame([], schemas.TABLES["product_info"]))
+    assert rows_of(found, "user_id", "rank", "product_id", "score") == [(2, 1, "2", 2), (2, 2, "3", 1), (3, 1, "2", 1)]
+
+
+def test_sellers_need_well_formed_details(spark):
+    details = ['{"owner":"self","shop":"s1"}', '{"owner":"partner","shop":"s1"}', '{"owner":"partner","shop":""}',
+               '{"owner":"partner","shop":5}', '{"owner":"self"', None, '["self"]']
+    products = spark.createDataFrame([(i, "n", d) for i, d in enumerate(details)], schemas.TABLES["product_info"])
+    table = log(spark, row("10:00:00", click=0, order_product_ids="1"), row("10:00:00", order_product_ids="1,1,,9"),
+                row("10:00:00", pay_product_ids="1"), row("10:00:00", pay_product_ids="1,x"))
+    assert rows_of(shopping.seller_report(table, products), "owner", "shop", "products", "clicks", "orders", "payments", "buyers") == [
+        ("partner", "s1", 1, 0, 2, 2, 1), ("self", None, 1, 1, 0, 0, 0), ("unknown", None, 5, 0, 1, 1, 1)]
