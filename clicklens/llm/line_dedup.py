@@ -50,54 +50,53 @@ def rare_first(hashes: Column, ranks: Column) -> Column:
 
 
 def _candidates(pairs: DataFrame, earlier: str, threshold: float) -> DataFrame:
-    """Pairs ``a``, ``b`` of lines that may be similar, ``a`` the earlier one.
+    """Pairs ``a``, ``b`` of lines, named by ``first``, that may be similar; ``a`` is the earlier one.
 
     Each row has one line's place in the index and, in the struct ``earlier``, another's under the same shingle.
     """
     n, i, other_n, other_i = F.col("n"), F.col("i"), F.col(f"{earlier}.n"), F.col(f"{earlier}.i")
     long_enough = F.least(n, other_n) >= threshold * F.greatest(n, other_n)
     # Nothing before the first shared shingle is shared, so the rest must hold the overlap.
-    enough_left = F.least(n - i, other_n - other_i) + F.least(i, other_i) >= threshold / (1 + threshold) * (n + other_n)
+    enough_left = (1 + threshold) * F.least(n - i, other_n - other_i) >= threshold * (n + other_n) - 1e-6
     return pairs.filter((F.col(f"{earlier}.first") < F.col("first")) & long_enough & enough_left).select(
-        F.col(f"{earlier}.id").alias("a"), F.col("id").alias("b")).distinct()
+        F.col(f"{earlier}.first").alias("a"), F.col("first").alias("b")).distinct()
 
 
 def _confirmed(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
-    """The ``id`` of every ``b`` whose full set is similar enough to that of an ``a``."""
+    """The ``first`` of every ``b`` whose full set is similar enough to that of an ``a``."""
     pairs = stored(pairs)
-    named = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
-    sets = stored(contents.join(named, "id", "left_semi").select(
-        "id", F.array_distinct(line_shingles(F.col("content"))).alias("members")))
+    named = pairs.select("a").union(pairs.select("b")).toDF("first").distinct()
+    sets = stored(contents.join(named, "first", "left_semi").select(
+        "first", F.array_distinct(line_shingles(F.col("content"))).alias("members")))
     shared = F.size(F.array_intersect("left", "right"))
-    return stored(pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("left")), "a")
-                  .join(sets.select(F.col("id").alias("b"), F.col("members").alias("right")), "b")
+    return stored(pairs.join(sets.select(F.col("first").alias("a"), F.col("members").alias("left")), "a")
+                  .join(sets.select(F.col("first").alias("b"), F.col("members").alias("right")), "b")
                   .filter(shared >= threshold * (F.size("left") + F.size("right") - shared))
-                  .select(F.col("b").alias("id")).distinct())
+                  .select(F.col("b").alias("first")).distinct())
 
 
 def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
-    """The ``id`` of every line that is similar to one with a smaller ``first``.
-
-    Expects distinct lines with ``id``, ``first`` and ``content``. One earlier
-    match is enough to settle a line. So each line is compared with the earliest
-    line under each of its rare shingles, and only lines that this leaves open
-    are compared with all others there: a large group of near copies is settled
-    by its first line instead of by all of its pairs.
+    """The ``first`` of every line that is similar to one with a smaller ``first``.
+
+    Expects distinct lines as ``content``, each with its earliest place ``first``,
+    which also names it. One earlier match is enough to settle a line. So each
+    line is compared with the earliest line under each of its rare shingles, and
+    only lines that this leaves open are compared with all others there: a large
+    group of near copies is settled by its first line instead of by all of its
+    pairs.
     """
-    sets = contents.select("id", "first", rare_first(line_shingles(F.col("content")), shingle_ranks(contents))
-                           .alias("members"))
+    sets = contents.select("first", rare_first(line_shingles(F.col("content")), shingle_ranks(contents)).alias("members"))
     size = F.size("members")
     prefix = (size - F.ceil(size * threshold) + 1).cast("int")
-    index = sets.select("id", "first", size.alias("n"),
-                        F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
+    index = sets.select("first", size.alias("n"), F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
     # Most rare shingles occur once; they go before any pairing. Both sides of the join read the same shuffle.
     index = index.repartition("shingle")
     shared_by_some = index.groupBy("shingle").agg(
-        F.min(F.struct("first", "id", "n", "i")).alias("earliest"), F.count("*").alias("lines")).filter("lines > 1")
+        F.min(F.struct("first", "n", "i")).alias("earliest"), F.count("*").alias("lines")).filter("lines > 1")
     index = stored(index.join(shared_by_some.select("shingle", "earliest"), "shingle"))
     settled = _confirmed(_candidates(index, "earliest", threshold), contents, threshold)
-    still_open = index.join(settled, "id", "left_anti").filter("earliest.id <> id")
-    others = index.select("shingle", F.struct("first", "id", "n", "i").alias("other"))
+    still_open = index.join(settled, "first", "left_anti").filter("earliest.first <> first")
+    others = index.select("shingle", F.struct("first", "n", "i").alias("other"))
     return settled.union(_confirmed(_candidates(still_open.join(others, "shingle"), "other", threshold), contents,
                                     threshold))
 
@@ -118,7 +117,7 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
     distinct = placed.groupBy("id").agg(F.min("place").alias("first"), F.first("content").alias("content"))
     firsts = stored(distinct)
     matched = later_matches(firsts, threshold).withColumn("matched", F.lit(True))
-    known = firsts.select("id", "first").join(matched, "id", "left")
+    known = firsts.select("id", "first").join(matched, "first", "left")
     return placed.select("id", "place").join(known, "id").select("place.doc_id", "place.line", (
         F.coalesce("matched", F.lit(False)) | (F.col("place") > F.col("first"))).alias("repeated"))
 

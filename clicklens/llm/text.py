@@ -35,23 +35,14 @@ def lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n")
 
 
-def adjacent(values: Column, distance: int) -> Column:
-    """A hash of each element with the one ``distance`` places later."""
-    n = F.greatest(F.size(values) - distance, F.lit(0))
-    return F.zip_with(F.slice(values, F.lit(1), n), F.slice(values, F.lit(distance + 1), n),
-                      lambda a, b: F.xxhash64(a, b))
-
-
 def shingles(tokens: Column, size: int = 5) -> Column:
     """A 64-bit hash for every run of ``size`` consecutive tokens, in text order.
 
-    Windows grow by joining two shorter ones, so a token is hashed a few times
-    instead of ``size`` times. Fewer than ``size`` tokens give an empty array.
+    Every token is hashed once, and the hashes of a run are hashed together.
+    Fewer than ``size`` tokens give an empty array.
     """
-    def grow(hashes: Column, length: int) -> Column:
-        if length == size:
-            return hashes
-        step = min(length, size - length)
-        return let(hashes, lambda h: grow(adjacent(h, step), length + step))
+    def runs(h: Column) -> Column:
+        first = F.slice(h, F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(0)))
+        return F.transform(first, lambda token, i: F.xxhash64(token, *[F.get(h, i + k) for k in range(1, size)]))
 
-    return grow(F.transform(tokens, lambda t: F.xxhash64(t)), 1)
+    return let(F.transform(tokens, lambda t: F.xxhash64(t)), runs)

@@ -256,3 +256,18 @@ def test_empty_tables_give_empty_results(spark):
                docs.select(toxicity.toxicity_score(docs.text, toxicity.toxicity_model(docs, labels))),
                language.identify_languages(spark.createDataFrame([], "page_id long, url string, html string"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_changed_copies_of_one_line_need_few_pairs(spark, monkeypatch):
+    rng, words, docs = random.Random(9), invented(70, 40), []
+    for i in range(450):
+        changed = list(words)
+        for at in rng.sample(range(40), 2):
+            changed[at] = f"x{i}"
+        docs.append((i, " ".join(changed)))
+    sets = [shingle_set(t) for _, t in docs]
+    expected = {i for i in range(450) if any(len(sets[i] & sets[j]) >= 0.75 * len(sets[i] | sets[j]) for j in range(i))}
+    compared, confirmed = [], line_dedup._confirmed
+    monkeypatch.setattr(line_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    assert {r.doc_id for r in line_dedup.repeated_lines(table(spark, docs)).filter("repeated").collect()} == expected
+    assert sum(compared) < 3 * len(docs)
