@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_ranks
 from clicklens.llm.stored import stored
 from clicklens.llm.text import WORD, let, lines, shingles, words
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
-RARITY_BUCKETS = 65_536
 
 
 def line_shingles(line: Column) -> Column:
@@ -27,38 +27,13 @@ def line_shingles(line: Column) -> Column:
                .otherwise(F.array().cast("array<bigint>")))
 
 
-def shingle_ranks(contents: DataFrame) -> Column:
-    """The frequency rank of every shingle bucket as one array, rarest 0.
-
-    Counts all lines. One number per bucket reaches the driver, so the array
-    does not grow; a shingle that holds a large share of the corpus shows up in
-    its bucket, and telling rarer ones apart is not needed.
-    """
-    counts = (contents.select(F.explode(line_shingles(F.col("content"))).alias("shingle"))
-              .groupBy(F.pmod("shingle", F.lit(RARITY_BUCKETS)).alias("bucket")).count().collect())
-    ranks = [0] * RARITY_BUCKETS
-    for rank, r in enumerate(sorted(counts, key=lambda r: (r["count"], r.bucket)), 1):
-        ranks[r.bucket] = rank
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
-
-
-def rare_first(hashes: Column, ranks: Column) -> Column:
-    """The distinct hashes as numbers that sort from rare to frequent."""
-    return F.array_sort(F.array_distinct(F.transform(
-        hashes, lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(RARITY_BUCKETS)).cast("int")), 46)
-        .bitwiseOR(F.shiftrightunsigned(h, 18)))))
-
-
 def _candidates(pairs: DataFrame, earlier: str, threshold: float) -> DataFrame:
     """Pairs ``a``, ``b`` of lines, named by ``first``, that may be similar; ``a`` is the earlier one.
 
     Each row has one line's place in the index and, in the struct ``earlier``, another's under the same shingle.
     """
-    n, i, other_n, other_i = F.col("n"), F.col("i"), F.col(f"{earlier}.n"), F.col(f"{earlier}.i")
-    long_enough = F.least(n, other_n) >= threshold * F.greatest(n, other_n)
-    # Nothing before the first shared shingle is shared, so the rest must hold the overlap.
-    enough_left = (1 + threshold) * F.least(n - i, other_n - other_i) >= threshold * (n + other_n) - 1e-6
-    return pairs.filter((F.col(f"{earlier}.first") < F.col("first")) & long_enough & enough_left).select(
+    similar = may_be_similar(F.col("n"), F.col("i"), F.col(f"{earlier}.n"), F.col(f"{earlier}.i"), threshold)
+    return pairs.filter((F.col(f"{earlier}.first") < F.col("first")) & similar).select(
         F.col(f"{earlier}.first").alias("a"), F.col("first").alias("b")).distinct()
 
 
@@ -85,10 +60,10 @@ def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
     group of near copies is settled by its first line instead of by all of its
     pairs.
     """
-    sets = contents.select("first", rare_first(line_shingles(F.col("content")), shingle_ranks(contents)).alias("members"))
-    size = F.size("members")
-    prefix = (size - F.ceil(size * threshold) + 1).cast("int")
-    index = sets.select("first", size.alias("n"), F.posexplode(F.slice("members", F.lit(1), prefix)).alias("i", "shingle"))
+    shingles_of = line_shingles(F.col("content"))
+    ranks = rarity_ranks(contents.select(F.explode(shingles_of).alias("member")))
+    index = contents.select("first", rare_first(shingles_of, ranks).alias("members")).select(
+        "first", F.size("members").alias("n"), F.posexplode(rarest(F.col("members"), threshold)).alias("i", "shingle"))
     # Most rare shingles occur once; they go before any pairing. Both sides of the join read the same shuffle.
     index = index.repartition("shingle")
     shared_by_some = index.groupBy("shingle").agg(

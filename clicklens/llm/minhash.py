@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from clicklens.llm.graph import connected_components
+from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_ranks
 from clicklens.llm.stored import stored
 from clicklens.llm.text import ascii_lower, let, shingles, words
 
@@ -88,14 +89,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .filter(100 * shared >= MIN_PERCENT * (F.size("left") + F.size("right") - shared)).select("a", "b"))
 
 
+def _across_components(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different components that may be similar, given ``id`` and ``component``.
+
+    Exact: similar sets share one of their rarest shingles. Only shingles that
+    several components hold are paired, so a group of near copies adds no pairs
+    among its own members.
+    """
+    threshold = MIN_PERCENT / 100
+    members = stored(sets.join(placed, "id"))
+    ranks = rarity_ranks(members.select(F.explode("members").alias("member")))
+    index = stored(members.select("id", "component", rare_first(F.col("members"), ranks).alias("members")).select(
+        "id", "component", F.size("members").alias("n"),
+        F.posexplode(rarest(F.col("members"), threshold)).alias("i", "shingle")))
+    shared = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .filter("low < high").select("shingle"))
+    left = index.join(shared, "shingle", "left_semi")
+    right = left.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "i")])
+    similar = may_be_similar(F.col("n"), F.col("i"), F.col("other_n"), F.col("other_i"), threshold)
+    return (left.join(right, "shingle").filter((F.col("component") < F.col("other_component")) & similar)
+            .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links. Documents with
     equal sets count as one in the search. In each band bucket every document
-    is compared with the bucket's smallest id; only documents that stay outside
-    that one's component are compared with the rest of the bucket, which keeps
-    every link and avoids all pairs among copies.
+    is compared with the bucket's smallest id. Where that leaves several
+    components in a bucket, their documents are compared across components by
+    their rarest shingles, which keeps every link and avoids all pairs among copies.
 
     Null and empty texts are linked with nothing. A null id is its own
     component, null. Rows that share an id are one document.
@@ -107,26 +130,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .alias("same"), band_keys("members").alias("bands")))
     filled = sketched.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     classes = filled.groupBy("same").agg(F.min("doc_id").alias("id"))
-    firsts = filled.select(F.col("doc_id").alias("id"), "bands").join(classes.select("id"), "id", "left_semi")
-    slots = firsts.select("id", F.explode("bands").alias("band"))
-    centres = slots.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).filter("n > 1")
+    firsts = filled.withColumnRenamed("doc_id", "id").join(classes.select("id"), "id", "left_semi")
+    slots = firsts.select("id", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    centres = slots.groupBy("band").agg(F.min("id").alias("centre"), F.min_by("n", "id").alias("centre_n"),
+                                        F.count("*").alias("n_slots")).filter("n_slots > 1")
     buckets = stored(slots.join(centres, "band"))
 
     wanted = buckets.select("id").distinct()
     sets = stored(known.withColumnRenamed("doc_id", "id").join(wanted, "id", "left_semi"))
-    star = buckets.filter("id <> centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    star = buckets.filter((F.col("id") != F.col("centre"))
+                          & (100 * F.least("n", "centre_n") >= MIN_PERCENT * F.greatest("n", "centre_n"))).select(
+        F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
     links = stored(_confirmed(star, sets))
 
     found = connected_components(links)
-    grouped = buckets.filter("n > 2").join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "centre", F.coalesce("component", "id").alias("component"))
-    homes = grouped.filter("id = centre").select("band", F.col("component").alias("home"))
-    placed = grouped.join(homes, "band")
-    outside = placed.filter("component <> home").select("band", F.col("id").alias("a"), F.col("component").alias("ca"))
-    inside = placed.filter("id <> centre").select("band", F.col("id").alias("b"), F.col("component").alias("cb"))
-    rest = (outside.join(inside, "band").filter("ca <> cb")
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    found = connected_components(links.union(_confirmed(rest, sets)))
+    grouped = stored(buckets.filter("n_slots > 2").join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component")))
+    mixed = (grouped.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("band"))
+    placed = grouped.join(mixed, "band", "left_semi").select("id", "component").distinct()
+    found = connected_components(links.union(_confirmed(_across_components(placed, sets), sets)))
 
     named = classes.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "same", F.coalesce("component", "id").alias("component_id"))

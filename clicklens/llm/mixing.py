@@ -19,6 +19,8 @@ from clicklens.llm.text import words
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 GROUP_ROWS = 10_000
+# Documents among which the best way to meet a target is searched in the end.
+EXACT_ROWS = 200
 
 
 def source_targets(sizes: list[tuple[str | None, int]], weights: tuple[int, ...] = WEIGHTS) -> dict:
@@ -62,15 +64,63 @@ def pivot(fractions: np.ndarray, sizes: np.ndarray, draws: np.ndarray) -> np.nda
     return out
 
 
+def closest_subset(sizes: list[int], wanted: int) -> list[int]:
+    """The places of sizes whose sum comes nearest to ``wanted``; among equally near sums the smaller one."""
+    # Bit ``n`` of the k-th number tells whether some of the first k sizes add up to n.
+    sums, most = [1], (1 << (2 * wanted + 1)) - 1
+    for size in sizes:
+        sums.append((sums[-1] | sums[-1] << size) & most)
+    below = (sums[-1] & ((1 << (wanted + 1)) - 1)).bit_length() - 1
+    above = sums[-1] >> wanted
+    total = wanted + (above & -above).bit_length() - 1 if above else below
+    if total - wanted >= wanted - below:
+        total = below
+    found = []
+    for i in range(len(sizes) - 1, -1, -1):
+        if not sums[i] >> total & 1:
+            found.append(i)
+            total -= sizes[i]
+    return found
+
+
+def close_last(fractions: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Rounds the one fraction that stayed open and makes up for the difference with other documents.
+
+    The document is left out or taken, whichever the others can make up for better
+    by changing from 0 to 1 or from 1 to 0: long ones while they fit, then the
+    best choice among the ``EXACT_ROWS`` shortest.
+    """
+    best = None
+    for k in np.flatnonzero((fractions > 0) & (fractions < 1)):
+        for end in (0.0, 1.0):
+            missing = int(round((fractions[k] - end) * sizes[k]))
+            left, changed = abs(missing), [k]
+            free = np.flatnonzero((fractions == (missing < 0)) & (sizes > 0))
+            free = free[np.argsort(-sizes[free], kind="stable")]
+            for i in free[:-EXACT_ROWS]:
+                if sizes[i] <= left:
+                    changed.append(i)
+                    left -= sizes[i]
+            shortest = free[-EXACT_ROWS:]
+            changed.extend(shortest[closest_subset(sizes[shortest].tolist(), int(left))])
+            out = fractions.copy()
+            out[changed] = float(missing > 0)
+            out[k] = end
+            error = abs((out - fractions) @ sizes)
+            if best is None or error < best[0]:
+                best = error, out
+    return fractions if best is None else best[1]
+
+
 def _round_groups(rows: DataFrame, last: bool, level: int) -> DataFrame:
-    """Rounds within each (source, group); with ``last`` the open fraction goes to the nearer end."""
+    """Rounds within each (source, group); with ``last`` no fraction stays open."""
     def round_group(table: pa.Table) -> pa.Table:
-        # Long documents first, so that what stays open at the end is short.
+        # Long documents first, so that short ones are left to exchange words with.
         table = table.sort_by([("size", "descending"), ("ticket", "ascending")])
         draws = np.random.default_rng([level, table["ticket"][0].as_py() & 0x7FFFFFFFFFFFFFFF]).random(len(table))
         fraction = pivot(table["fraction"].to_numpy(), table["size"].to_numpy(), draws)
         if last:
-            fraction = np.round(fraction)
+            fraction = close_last(fraction, table["size"].to_numpy())
         return table.set_column(table.schema.get_field_index("fraction"), "fraction", pa.array(fraction, pa.float64()))
 
     return rows.groupBy("source", "group").applyInArrow(round_group, rows.schema)

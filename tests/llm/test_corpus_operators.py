@@ -157,6 +157,28 @@ def test_mix_meets_its_targets_and_reruns_agree(spark):
     assert mixed.count() == sum(r.copies for r in first)
 
 
+def test_a_long_document_does_not_move_its_source_off_target(spark):
+    rows = [(i, " ".join(["w"] * n)) for i, n in enumerate([3000] + [5] * 400 + [3, 7, 11] * 150)]
+    mixed = mixing.mix_sources(table(spark, rows, sources=("a",)).unionByName(table(spark, [(9000 + i, "w " * 40) for i in range(300)],
+                                                                                 sources=("b",)))).collect()
+    for source in ("a", "b"):
+        own = [r for r in mixed if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 20
+    for fraction in np.linspace(0.01, 0.99, 25):
+        open_first = np.append(fraction, np.tile([0.0, 1.0], 500))
+        sizes = np.append(3000, np.arange(1000) % 12)
+        assert abs((mixing.close_last(open_first, sizes) - open_first) @ sizes) <= 1
+
+
+def test_the_closest_subset():
+    rng = random.Random(3)
+    for _ in range(300):
+        sizes, wanted = [rng.randrange(1, 30) for _ in range(rng.randrange(9))], rng.randrange(90)
+        sums = [sum(c) for n in range(len(sizes) + 1) for c in itertools.combinations(sizes, n)]
+        found = mixing.closest_subset(sizes, wanted)
+        assert abs(sum(sizes[i] for i in found) - wanted) == min(abs(s - wanted) for s in sums) and len(set(found)) == len(found)
+
+
 def test_targets_stop_at_three_times_a_source():
     assert mixing.source_targets([("a", 10), ("b", 100), (None, 90)]) == {"a": 30.0, "b": pytest.approx(340 / 3), None: pytest.approx(170 / 3)}
 
