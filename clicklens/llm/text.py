@@ -45,4 +45,5 @@ def shingles(tokens: Column, size: int = 5) -> Column:
         first = F.slice(h, F.lit(1), F.greatest(F.size(h) - (size - 1), F.lit(0)))
         return F.transform(first, lambda token, i: F.xxhash64(token, *[F.get(h, i + k) for k in range(1, size)]))
 
-    return let(F.transform(tokens, lambda t: F.xxhash64(t)), runs)
+    hashes = F.transform(tokens, lambda t: F.xxhash64(t))
+    return hashes if size == 1 else let(hashes, runs)
