@@ -22,10 +22,12 @@ def utc_wall_ms(col: str | Column) -> Column:
     combined arithmetically, so the result never depends on the session time
     zone (and no pattern formatter runs per row). Null when it does not parse.
     """
-    ntz = F.when(_c(col).rlike(TIME_FORM), _c(col).try_cast("timestamp_ntz"))
+    ntz = _c(col).try_cast("timestamp_ntz")
     day = F.unix_date(ntz.cast("date")).cast("long")
     secs = (F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)).cast("long")
-    return day * F.lit(MS_PER_DAY) + secs * F.lit(1000)
+    # Added instead of wrapped around, so that Spark computes the shared cast once per row.
+    well_formed = F.when(_c(col).rlike(TIME_FORM), F.lit(0))
+    return day * F.lit(MS_PER_DAY) + secs * F.lit(1000) + well_formed
 
 
 def action_ms(actions: DataFrame, col: str = "action_time") -> Column:
