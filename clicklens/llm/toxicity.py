@@ -1,6 +1,6 @@
 """Toxicity scores from confirmed toxic examples and unlabelled text.
 
-Confirmed clean documents are never needed: a linear model is fitted with the
+Confirmed clean documents only tell how much text is toxic: a linear model is fitted with the
 non-negative positive-unlabelled risk. Unlabelled text counts as clean, the
 share of toxic text expected in it is subtracted again, and where that turns
 the clean part of the risk negative (a sign of overfitting) the step goes back.
@@ -31,6 +31,8 @@ class ToxicityFit:
     # Documents the model is fitted on, on average at most.
     max_toxic: int = 3_000
     max_unlabelled: int = 9_000
+    # Share of toxic text that is assumed where the labels name no clean document; too low a share costs recall.
+    prior_without_clean: float = 0.1
     # Standard errors by which a word must be more frequent in toxic text to count.
     min_deviations: float = 2.5
     steps: int = 200
@@ -100,11 +102,13 @@ def fit_positive_unlabelled(toxic: pa.ListArray, unlabelled: pa.ListArray, prior
 def toxicity_model(docs: DataFrame, labels: DataFrame, how: ToxicityFit = ToxicityFit()) -> np.ndarray:
     """Weights fitted on bounded samples of ``docs``: confirmed toxic ones, and any others.
 
-    The share of toxic text is taken from ``labels``. Without a toxic example
-    every document scores 0.
+    The share of toxic text is taken from ``labels``, or from ``how`` if these name
+    toxic documents only. Without a toxic example every document scores 0.
     """
     marks = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = marks.agg(F.avg("toxic")).first()[0]
+    if prior == 1:
+        prior = how.prior_without_clean
     known = docs.select("doc_id", "text").join(_thinned(marks.filter("toxic = 1"), how.max_toxic), "doc_id", "left_semi")
     samples = [x.select(word_features(F.col("text"), how.buckets).alias("f")).toArrow()["f"].combine_chunks()
                for x in (known, _thinned(docs.select("doc_id", "text"), how.max_unlabelled))]

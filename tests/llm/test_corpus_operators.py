@@ -255,6 +255,11 @@ def test_toxicity_on_held_out_text(spark):
     scores = {r.doc_id: r.score for r in docs.filter("doc_id >= 400").select(
         "doc_id", toxicity.toxicity_score(docs.text, weights).alias("score")).collect()}
     assert all((scores[i] >= 0.7) == (i % 5 == 0) for i in range(400, 600)) and scores[700] == scores[701] < 0.5
+    # Labels of toxic texts alone do as well, given how much of the text is toxic.
+    weights = toxicity.toxicity_model(docs.filter("doc_id < 400"), labels.filter("toxic = 1"),
+                                      toxicity.ToxicityFit(prior_without_clean=0.2))
+    held_out = docs.filter("doc_id >= 400").select("doc_id", toxicity.toxicity_score(docs.text, weights).alias("score"))
+    assert {r.doc_id for r in held_out.filter("score >= 0.7").collect()} == set(range(400, 600, 5))
     none = toxicity.toxicity_model(docs, labels.limit(0))
     assert {r[0] for r in docs.select(toxicity.toxicity_score(docs.text, none)).collect()} == {0.0}
 
