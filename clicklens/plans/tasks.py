@@ -59,18 +59,22 @@ def category_top10(actions: DataFrame, parsed: DataFrame, n: int = 10) -> DataFr
 
 def category_session_top10(actions: DataFrame, parsed: DataFrame, n_categories: int = 10,
                            n_sessions: int = 10) -> DataFrame:
-    """Per task and leading category: the ``n_sessions`` sessions with most clicks on it."""
+    """Per task and leading category: the ``n_sessions`` sessions with most clicks on it.
+
+    The ranges' days and leading categories are few and broadcast, and the
+    sessions are dealt out before they are summed per range. So no task holds
+    all clicks of a category, however many sessions clicked it.
+    """
     top, tdays = _range_category_top(actions, parsed, n_categories)
-    top_keys = top.select("range_id", "category_id")
-    clicks = (actions.where(is_click("click_category_id"))
-              .groupBy("date", F.col("click_category_id").cast("string").alias("category_id"), "session_id")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .join(top_keys.select("category_id").distinct(), "category_id", "left_semi")
-              .withColumn("date", _day()))
-    per_range = (clicks.join(range_days(tdays), "date", "inner")
-                 .join(top_keys, ["range_id", "category_id"], "left_semi")
-                 .groupBy("range_id", "category_id", "session_id")
-                 .agg(F.sum("n").cast("long").alias("click_count")))
+    sums = ["range_id", "category_id", "session_id"]
+    per_range = (actions.where(is_click("click_category_id"))
+                 .groupBy("date", F.col("click_category_id").cast("string").alias("category_id"), "session_id")
+                 .agg(F.count(F.lit(1)).alias("n"))
+                 .withColumn("date", _day())
+                 .join(F.broadcast(range_days(tdays)), "date")
+                 .join(F.broadcast(top.select("range_id", "category_id")), ["range_id", "category_id"], "left_semi")
+                 .select(*sums, "n").repartition(*sums)
+                 .groupBy(*sums).agg(F.sum("n").cast("long").alias("click_count")))
     ranked = top_n_per_group(per_range, ["range_id", "category_id"],
                              [F.col("click_count").desc(), F.col("session_id").asc()], n_sessions)
     return (_task_range_map(tdays).join(ranked, "range_id")

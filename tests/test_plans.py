@@ -2,9 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from clicklens.plans.conditions import parse_task_conditions
+from clicklens.plans.tasks import category_session_top10
+from clicklens.sources.tables import read_actions, read_table
 from tests.conftest import sf_dir
 from tests.registry import WITH_SQL
 
@@ -18,6 +22,11 @@ def plan(df) -> str:
     return buf.getvalue()
 
 
+def shuffles(text: str) -> list[tuple[str, str]]:
+    """Columns and partitioning of every shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", text)
+
+
 @pytest.fixture(scope="module")
 def base():
     return sf_dir("0.001")
@@ -55,3 +64,15 @@ def test_top_n_per_group_limits_before_shuffle(spark, base):
 def test_session_order_uses_hash_aggregation(spark, base):
     text = plan(WITH_SQL["page_transition_counts"][0](spark, base))
     assert "SortAggregate" not in text and "ObjectHashAggregate" not in text
+
+
+def test_sessions_of_a_category_are_summed_in_many_tasks(spark, base):
+    conditions = parse_task_conditions(read_table(spark, base, "task_conditions"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = shuffles(plan(category_session_top10(read_actions(spark, base), conditions)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only the first sessions of every task, which have their final click_count, meet by category.
+    by = [how for columns, how in found if "session_id" in columns and "click_count" not in columns]
+    assert by and all("session_id" in how for how in by)
