@@ -41,7 +41,8 @@ def action_validation_report(actions: DataFrame, cities: DataFrame) -> DataFrame
                  F.count_if(kinds >= 2).alias("multi_kind"),
                  F.count_if(empty).alias("empty_list_token"),
                  F.count_if(F.col("_known").isNull()).alias("unknown_city")))
-    repeated = (actions.groupBy(*actions.columns).agg(F.count(F.lit(1)).alias("n"))
+    # Hardly any row repeats, so counting before the shuffle would only fill memory with the rows of a whole file.
+    repeated = (actions.repartition(*actions.columns).groupBy(*actions.columns).agg(F.count(F.lit(1)).alias("n"))
                 .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("repeated_rows")))
     return (_as_rows(main, ["rows", "date_mismatch", "null_click_id", "multi_kind",
                             "empty_list_token", "unknown_city"])

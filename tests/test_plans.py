@@ -76,3 +76,8 @@ def test_sessions_of_a_category_are_summed_in_many_tasks(spark, base):
     # Only the first sessions of every task, which have their final click_count, meet by category.
     by = [how for columns, how in found if "session_id" in columns and "click_count" not in columns]
     assert by and all("session_id" in how for how in by)
+
+
+def test_whole_rows_are_not_counted_before_their_shuffle(spark, base):
+    rows = [columns for columns, _ in shuffles(plan(WITH_SQL["action_validation_report"][0](spark, base))) if "search_keyword" in columns]
+    assert rows and all("count" not in columns for columns in rows)
