@@ -12,11 +12,12 @@ shuffle, so no task holds more than its block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
@@ -26,6 +27,8 @@ LENGTH = 200
 # A difference cover: every distance modulo CYCLE is the difference of two of its places.
 CYCLE = 133
 COVER = np.array([0, 1, 3, 15, 46, 71, 75, 84, 94, 101, 112, 128])
+# Long strings are compared in this many rounds, one share of their names at a time, to bound the disk they take.
+SHARES = 4
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE_NAMES = np.random.default_rng(0).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -84,16 +87,24 @@ def _name_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _named(part["data"], [sampled_places(len(d)) for d in part["data"]], part["key"], LENGTH - CYCLE + 1)
 
 
-def _name_long_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for part in _in_parts(batches):
-        places = [near_samples(np.asarray(p), len(d)) for d, p in zip(part["data"], part["places"])]
-        yield _named(part["data"], places, part["key"], LENGTH)
+def _name_long_strings(share: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Names the long strings near samples; only one of ``SHARES`` equal shares of all names is given."""
+    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _in_parts(batches):
+            places = [near_samples(np.asarray(p), len(d)) for d, p in zip(part["data"], part["places"])]
+            named = _named(part["data"], places, part["key"], LENGTH)
+            yield named[named["name"] % SHARES == share]
+
+    return name
 
 
 def _repeated_places(named: DataFrame) -> DataFrame:
-    """``key`` and the ``places`` whose name occurs more than once."""
-    repeated = named.groupBy("name").count().filter("count > 1").select("name")
-    return named.join(repeated, "name").groupBy("key").agg(F.collect_list("place").alias("places"))
+    """``key`` and the ``places`` whose name occurs more than once.
+
+    Names are counted where they meet, so every one is computed and moved once.
+    """
+    found = named.withColumn("found", F.count(F.lit(1)).over(Window.partitionBy("name"))).filter("found > 1")
+    return found.groupBy("key").agg(F.collect_list("place").alias("places"))
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -106,8 +117,10 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         F.first("text").alias("text"), F.count("*").alias("copies"))
     texts = stored(texts.select("key", "copies", F.encode("text", "UTF-8").alias("data")))
     named = "key long, place int, name long"
-    sampled = _repeated_places(texts.select("key", "data").mapInPandas(_name_samples, named))
-    found = _repeated_places(texts.select("key", "data").join(sampled, "key").mapInPandas(_name_long_strings, named))
+    sampled = stored(_repeated_places(texts.select("key", "data").mapInPandas(_name_samples, named)))
+    near = texts.select("key", "data").join(sampled, "key")
+    shares = [stored(_repeated_places(near.mapInPandas(_name_long_strings(i), named))) for i in range(SHARES)]
+    found = reduce(DataFrame.union, shares).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
     last = F.octet_length("data") - LENGTH
     copied = texts.filter("copies > 1").select(
         "key", F.array_append(F.sequence(F.lit(0), last, F.lit(LENGTH)), last).alias("places"))

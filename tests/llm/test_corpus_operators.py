@@ -1,9 +1,12 @@
 """The corpus operators on small invented tables, against brute force where results are exact."""
 
+import contextlib
+import io
 import itertools
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +15,7 @@ from tokenizers import Tokenizer
 
 from clicklens.llm import (decontaminate, graph, language, licenses, line_dedup, minhash, mixing, quality, substrings,
                            tokens, toxicity)
+from clicklens.llm.stored import stored
 
 # Columns named like ones that operators use themselves.
 SCHEMA = ("doc_id long, text string, source string, id long, n long, key string, places string, copies int, copy int, "
@@ -111,6 +115,28 @@ def test_repeated_strings_match_a_byte_search(spark, texts):
         assert (r.cut.n_removed, r.cut.n_spans) == (len(gone), sum(p - 1 not in gone for p in gone))
 
 
+def test_strings_are_named_once_per_pass(spark):
+    out, schema = io.StringIO(), "key long, place int, name long"
+    named = spark.createDataFrame([(1, 2, 3)], schema).mapInPandas(lambda batches: batches, schema)
+    with contextlib.redirect_stdout(out):
+        substrings._repeated_places(named).explain("formatted")
+    assert len(re.findall(r"^\(\d+\) MapInPandas", out.getvalue(), re.M)) == 1
+
+
+def test_stored_rows_leave_no_shuffle_behind(spark):
+    def files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = files()
+    assert stored(spark.range(1000).repartition("id")).count() == 1000
+    # The count's own shuffle has one file for its few rows per task; the stored rows had the larger ones.
+    end = time.monotonic() + 20
+    while sum(os.path.getsize(f) for f in files() - before if os.path.exists(f)) > 2000 and time.monotonic() < end:
+        time.sleep(0.2)
+    assert sum(os.path.getsize(f) for f in files() - before if os.path.exists(f)) <= 2000
+
+
 def test_every_distance_has_a_sampled_pair():
     places = {int(x) for x in substrings.COVER}
     assert {(a - b) % substrings.CYCLE for a in places for b in places} == set(range(substrings.CYCLE))
