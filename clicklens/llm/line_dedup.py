@@ -9,22 +9,53 @@ shingles left after the shared one. What passes these filters is compared in ful
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_ranks
-from clicklens.llm.stored import stored
-from clicklens.llm.text import WORD, let, lines, shingles, words
+from clicklens.llm.stored import possibly_among, stored
+from clicklens.llm.text import WORD, let, lines
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 
 
+def plain(text: Column) -> Column:
+    """The text in lower case with spaces and line feeds as its only white space."""
+    text = F.lower(text)
+    for other in "\t\x0B\f\r":
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return text
+
+
+def _words(line: Column) -> Column:
+    """The words of a plain line; splitting at single spaces takes half the time of a pattern."""
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _shingle(first: Column, tokens: Column, i: Column) -> Column:
+    """A hash of the word ``first`` at place ``i`` and the four after it, nulls past the end of the line."""
+    return F.xxhash64(first, *[F.get(tokens, i + k) for k in range(1, SHINGLE_WORDS)])
+
+
+def _shingle_starts(tokens: Column) -> Column:
+    """The number of shingles; a line of fewer than five words is one shingle."""
+    return F.greatest(F.size(tokens) - (SHINGLE_WORDS - 1), F.least(F.size(tokens), F.lit(1)))
+
+
 def line_shingles(line: Column) -> Column:
-    """Hashes of the lower-cased line's word shingles; a shorter line is one shingle."""
-    return let(words(F.lower(line)), lambda w: F.when(F.size(w) >= SHINGLE_WORDS, shingles(w, SHINGLE_WORDS))
-               .when(F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " "))))
-               .otherwise(F.array().cast("array<bigint>")))
+    """Hashes of a plain line's word shingles; a shorter line is one shingle."""
+    return let(_words(line), lambda w: F.transform(
+        F.slice(w, F.lit(1), _shingle_starts(w)), lambda token, i: _shingle(token, w, i)))
+
+
+def _all_shingles(contents: DataFrame) -> DataFrame:
+    """The shingles of all lines as rows ``member``, hashed as in ``line_shingles``."""
+    # The outer form keeps Spark from splitting every line once more to filter out empty ones.
+    starts = contents.select(_words(F.col("content")).alias("tokens")).select(
+        "tokens", F.posexplode_outer("tokens").alias("i", "token"))
+    return starts.filter(F.col("i") < _shingle_starts(F.col("tokens"))).select(
+        _shingle(F.col("token"), F.col("tokens"), F.col("i")).alias("member"))
 
 
 def _candidates(pairs: DataFrame, earlier: str, threshold: float) -> DataFrame:
@@ -40,8 +71,8 @@ def _candidates(pairs: DataFrame, earlier: str, threshold: float) -> DataFrame:
 def _confirmed(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
     """The ``first`` of every ``b`` whose full set is similar enough to that of an ``a``."""
     pairs = stored(pairs)
-    named = pairs.select("a").union(pairs.select("b")).toDF("first").distinct()
-    sets = stored(contents.join(named, "first", "left_semi").select(
+    named = stored(pairs.select("a").union(pairs.select("b")).toDF("first").distinct())
+    sets = stored(possibly_among(contents, named, "first").join(named, "first", "left_semi").select(
         "first", F.array_distinct(line_shingles(F.col("content"))).alias("members")))
     shared = F.size(F.array_intersect("left", "right"))
     return stored(pairs.join(sets.select(F.col("first").alias("a"), F.col("members").alias("left")), "a")
@@ -53,7 +84,7 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataF
 def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
     """The ``first`` of every line that is similar to one with a smaller ``first``.
 
-    Expects distinct lines as ``content``, each with its earliest place ``first``,
+    Expects distinct plain lines as ``content``, each with its earliest place ``first``,
     which also names it. One earlier match is enough to settle a line. So each
     line is compared with the earliest line under each of its rare shingles, and
     only lines that this leaves open are compared with all others there: a large
@@ -61,14 +92,14 @@ def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
     pairs.
     """
     shingles_of = line_shingles(F.col("content"))
-    ranks = rarity_ranks(contents.select(F.explode(shingles_of).alias("member")))
+    ranks = rarity_ranks(_all_shingles(contents))
     index = contents.select("first", rare_first(shingles_of, ranks).alias("members")).select(
         "first", F.size("members").alias("n"), F.posexplode(rarest(F.col("members"), threshold)).alias("i", "shingle"))
-    # Most rare shingles occur once; they go before any pairing. Both sides of the join read the same shuffle.
+    # Most rare shingles occur once; they go before any sorting. Both sides of the join read the same shuffle.
     index = index.repartition("shingle")
-    shared_by_some = index.groupBy("shingle").agg(
-        F.min(F.struct("first", "n", "i")).alias("earliest"), F.count("*").alias("lines")).filter("lines > 1")
-    index = stored(index.join(shared_by_some.select("shingle", "earliest"), "shingle"))
+    shared_by_some = index.groupBy("shingle").count().filter("count > 1").select("shingle")
+    index = stored(index.join(shared_by_some.hint("shuffle_hash"), "shingle").withColumn(
+        "earliest", F.min(F.struct("first", "n", "i")).over(Window.partitionBy("shingle"))))
     settled = _confirmed(_candidates(index, "earliest", threshold), contents, threshold)
     still_open = index.join(settled, "first", "left_anti").filter("earliest.first <> first")
     others = index.select("shingle", F.struct("first", "n", "i").alias("other"))
@@ -85,9 +116,9 @@ def repeated_lines(docs: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFr
     Lines without words, null texts and empty texts have no rows. Lines with a
     null ``doc_id`` come first.
     """
-    found = (docs.select("doc_id", F.posexplode(lines(F.col("text"))).alias("line", "content"))
+    found = (docs.select("doc_id", F.posexplode(lines(plain(F.col("text")))).alias("line", "content"))
              .filter(F.col("content").rlike(WORD)))
-    placed = found.select(F.xxhash64(F.lower("content")).alias("id"), F.struct("doc_id", "line").alias("place"),
+    placed = found.select(F.xxhash64("content").alias("id"), F.struct("doc_id", "line").alias("place"),
                           "content")
     distinct = placed.groupBy("id").agg(F.min("place").alias("first"), F.first("content").alias("content"))
     firsts = stored(distinct)

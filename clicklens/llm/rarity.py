@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RARITY_BUCKETS = 65_536
+RANK_SHIFT = 46
 
 
 def rarity_ranks(members: DataFrame) -> Column:
-    """The frequency rank of every bucket of ``member`` hashes as one array, rarest 0.
+    """The frequency rank of every bucket of ``member`` hashes as one array, rarest 0, in the bits above ``RANK_SHIFT``.
 
     Counts all rows. One number per bucket reaches the driver, so the array does
     not grow; a member that many sets hold shows up in its bucket, and telling
@@ -23,15 +24,15 @@ def rarity_ranks(members: DataFrame) -> Column:
     counts = members.groupBy(F.pmod("member", F.lit(RARITY_BUCKETS)).alias("bucket")).count().collect()
     ranks = [0] * RARITY_BUCKETS
     for rank, r in enumerate(sorted(counts, key=lambda r: (r["count"], r.bucket)), 1):
-        ranks[r.bucket] = rank
+        ranks[r.bucket] = rank << RANK_SHIFT
     return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
 
 
 def rare_first(hashes: Column, ranks: Column) -> Column:
     """The distinct hashes as numbers that sort from rare to frequent."""
-    return F.array_sort(F.array_distinct(F.transform(
-        hashes, lambda h: F.shiftleft(F.get(ranks, F.pmod(h, F.lit(RARITY_BUCKETS)).cast("int")), 46)
-        .bitwiseOR(F.shiftrightunsigned(h, 18)))))
+    return F.sort_array(F.array_distinct(F.transform(
+        hashes, lambda h: F.get(ranks, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1)))
+        .bitwiseOR(F.shiftrightunsigned(h, 64 - RANK_SHIFT)))))
 
 
 def rarest(members: Column, threshold: float) -> Column:

@@ -11,11 +11,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clicklens.llm import (decontaminate, graph, language, licenses, line_dedup, minhash, mixing, quality, substrings,
                            tokens, toxicity)
-from clicklens.llm.stored import stored
+from clicklens.llm.stored import possibly_among, stored
 
 # Columns named like ones that operators use themselves.
 SCHEMA = ("doc_id long, text string, source string, id long, n long, key string, places string, copies int, copy int, "
@@ -324,3 +325,19 @@ def test_changed_copies_of_one_line_need_few_pairs(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_confirmed", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
     assert {r.doc_id for r in line_dedup.repeated_lines(table(spark, docs)).filter("repeated").collect()} == expected
     assert sum(compared) < 3 * len(docs)
+
+
+def test_rows_outside_the_keys_go_before_a_join(spark):
+    rows = spark.range(20_000).select(F.struct(F.when(F.col("id") > 0, F.col("id")).alias("doc_id"), F.lit(1).alias("line")).alias("key"),
+                                      F.lit("text").alias("text"))
+    keys = rows.filter("key.doc_id is null or key.doc_id % 100 = 0").select("key")
+    left = possibly_among(rows, keys, "key")
+    assert left.columns == rows.columns and keys.subtract(left.select("key")).count() == 0
+    assert keys.count() == 200 and left.count() < 300
+
+
+def test_lines_that_differ_in_white_space_or_case_only_are_repeated(spark):
+    line = " ".join(invented(80, 12))
+    docs = [(1, line), (2, "\t" + line.upper().replace(" ", " \t\x0b\f") + "\r\nfour words\tstand here"), (3, "Four\rwords stand here ")]
+    found = {(r.doc_id, r.line): r.repeated for r in line_dedup.repeated_lines(table(spark, docs)).collect()}
+    assert found == {(1, 0): False, (2, 0): True, (2, 1): False, (3, 0): True}
