@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_ranks
+from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_levels
 from clicklens.llm.stored import possibly_among, stored
 from clicklens.llm.text import WORD, let, lines
 
@@ -92,8 +92,8 @@ def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
     pairs.
     """
     shingles_of = line_shingles(F.col("content"))
-    ranks = rarity_ranks(_all_shingles(contents))
-    index = contents.select("first", rare_first(shingles_of, ranks).alias("members")).select(
+    levels = rarity_levels(_all_shingles(contents))
+    index = contents.select("first", rare_first(shingles_of, levels).alias("members")).select(
         "first", F.size("members").alias("n"), F.posexplode(rarest(F.col("members"), threshold)).alias("i", "shingle"))
     # Most rare shingles occur once; they go before any sorting. Both sides of the join read the same shuffle.
     index = index.repartition("shingle")

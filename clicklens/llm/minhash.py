@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from clicklens.llm.graph import connected_components
-from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_ranks
+from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_levels
 from clicklens.llm.stored import stored
 from clicklens.llm.text import ascii_lower, let, shingles, words
 
@@ -98,8 +98,8 @@ def _across_components(placed: DataFrame, sets: DataFrame) -> DataFrame:
     """
     threshold = MIN_PERCENT / 100
     members = stored(sets.join(placed, "id"))
-    ranks = rarity_ranks(members.select(F.explode("members").alias("member")))
-    index = stored(members.select("id", "component", rare_first(F.col("members"), ranks).alias("members")).select(
+    levels = rarity_levels(members.select(F.explode("members").alias("member")))
+    index = stored(members.select("id", "component", rare_first(F.col("members"), levels).alias("members")).select(
         "id", "component", F.size("members").alias("n"),
         F.posexplode(rarest(F.col("members"), threshold)).alias("i", "shingle")))
     shared = (index.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))

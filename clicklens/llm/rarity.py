@@ -7,32 +7,38 @@ and enough members left after the first shared one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RARITY_BUCKETS = 65_536
-RANK_SHIFT = 46
+LEVEL_SHIFT = 53
+LEVELS_PER_DOUBLING = 64
 
 
-def rarity_ranks(members: DataFrame) -> Column:
-    """The frequency rank of every bucket of ``member`` hashes as one array, rarest 0, in the bits above ``RANK_SHIFT``.
+def rarity_levels(members: DataFrame) -> Column:
+    """How frequent the ``member`` hashes of each bucket are, as one array of small numbers.
 
     Counts all rows. One number per bucket reaches the driver, so the array does
     not grow; a member that many sets hold shows up in its bucket, and telling
-    rarer ones apart is not needed.
+    rarer ones apart is not needed. The array becomes part of query plans, of
+    which Spark keeps the text, hence numbers of few digits.
     """
-    counts = members.groupBy(F.pmod("member", F.lit(RARITY_BUCKETS)).alias("bucket")).count().collect()
-    ranks = [0] * RARITY_BUCKETS
-    for rank, r in enumerate(sorted(counts, key=lambda r: (r["count"], r.bucket)), 1):
-        ranks[r.bucket] = rank << RANK_SHIFT
-    return F.split(F.lit(",".join(map(str, ranks))), ",").cast("array<bigint>")
+    counts = members.groupBy(F.pmod("member", F.lit(RARITY_BUCKETS)).cast("int").alias("bucket")).count().collect()
+    average = max(1.0, sum(n for _, n in counts) / RARITY_BUCKETS)
+    levels = [0] * RARITY_BUCKETS
+    for bucket, n in counts:
+        # From half the average up; steps of one percent still tell a member held by few sets from the rest.
+        levels[bucket] = min(1023, max(0, round(LEVELS_PER_DOUBLING * (1 + math.log2(n / average)))))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
-def rare_first(hashes: Column, ranks: Column) -> Column:
+def rare_first(hashes: Column, levels: Column) -> Column:
     """The distinct hashes as numbers that sort from rare to frequent."""
     return F.sort_array(F.array_distinct(F.transform(
-        hashes, lambda h: F.get(ranks, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1)))
-        .bitwiseOR(F.shiftrightunsigned(h, 64 - RANK_SHIFT)))))
+        hashes, lambda h: F.shiftleft(F.get(levels, h.bitwiseAND(F.lit(RARITY_BUCKETS - 1))), LEVEL_SHIFT)
+        .bitwiseOR(F.shiftrightunsigned(h, 64 - LEVEL_SHIFT)))))
 
 
 def rarest(members: Column, threshold: float) -> Column:

@@ -14,8 +14,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clicklens.llm import (decontaminate, graph, language, licenses, line_dedup, minhash, mixing, quality, substrings,
-                           tokens, toxicity)
+from clicklens.llm import (decontaminate, graph, language, licenses, line_dedup, minhash, mixing, quality, rarity,
+                           substrings, tokens, toxicity)
 from clicklens.llm.stored import possibly_among, stored
 
 # Columns named like ones that operators use themselves.
@@ -341,3 +341,14 @@ def test_lines_that_differ_in_white_space_or_case_only_are_repeated(spark):
     docs = [(1, line), (2, "\t" + line.upper().replace(" ", " \t\x0b\f") + "\r\nfour words\tstand here"), (3, "Four\rwords stand here ")]
     found = {(r.doc_id, r.line): r.repeated for r in line_dedup.repeated_lines(table(spark, docs)).collect()}
     assert found == {(1, 0): False, (2, 0): True, (2, 1): False, (3, 0): True}
+
+
+def test_rarity_orders_members_and_keeps_plans_short(spark):
+    hashes = spark.range(2000).select(F.xxhash64("id").alias("member"))
+    often = hashes.limit(1).crossJoin(spark.range(500)).select("member")
+    levels = rarity.rarity_levels(hashes.union(often))
+    ordered = hashes.agg(F.collect_list("member").alias("all"), F.first("member").alias("often")).select(
+        rarity.rare_first(F.col("all"), levels).alias("ordered"), F.shiftrightunsigned("often", 64 - rarity.LEVEL_SHIFT).alias("often"))
+    found = ordered.first()
+    assert len(found.ordered) == 2000 and found.ordered[-1] & (1 << rarity.LEVEL_SHIFT) - 1 == found.often
+    assert len(ordered._jdf.queryExecution().optimizedPlan().toString()) < 5 * rarity.RARITY_BUCKETS
