@@ -9,7 +9,7 @@ shingles left after the shared one. What passes these filters is compared in ful
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicklens.llm.rarity import may_be_similar, rare_first, rarest, rarity_levels
@@ -72,7 +72,8 @@ def _confirmed(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataF
     """The ``first`` of every ``b`` whose full set is similar enough to that of an ``a``."""
     pairs = stored(pairs)
     named = stored(pairs.select("a").union(pairs.select("b")).toDF("first").distinct())
-    sets = stored(possibly_among(contents, named, "first").join(named, "first", "left_semi").select(
+    # Spark would move a semi join, and with it the shuffle of all texts, before the step that leaves most of them out.
+    sets = stored(possibly_among(contents, named, "first").join(named, "first").select(
         "first", F.array_distinct(line_shingles(F.col("content"))).alias("members")))
     shared = F.size(F.array_intersect("left", "right"))
     return stored(pairs.join(sets.select(F.col("first").alias("a"), F.col("members").alias("left")), "a")
@@ -91,15 +92,17 @@ def later_matches(contents: DataFrame, threshold: float) -> DataFrame:
     group of near copies is settled by its first line instead of by all of its
     pairs.
     """
-    shingles_of = line_shingles(F.col("content"))
     levels = rarity_levels(_all_shingles(contents))
-    index = contents.select("first", rare_first(shingles_of, levels).alias("members")).select(
-        "first", F.size("members").alias("n"), F.posexplode(rarest(F.col("members"), threshold)).alias("i", "shingle"))
-    # Most rare shingles occur once; they go before any sorting. Both sides of the join read the same shuffle.
-    index = index.repartition("shingle")
-    shared_by_some = index.groupBy("shingle").count().filter("count > 1").select("shingle")
-    index = stored(index.join(shared_by_some.hint("shuffle_hash"), "shingle").withColumn(
-        "earliest", F.min(F.struct("first", "n", "i")).over(Window.partitionBy("shingle"))))
+    rare = stored(contents.select("first", rare_first(line_shingles(F.col("content")), levels).alias("members")).select(
+        "first", F.size("members").alias("n"), rarest(F.col("members"), threshold).alias("shingles")))
+    # Most rare shingles occur once. Bare hashes tell which do not, and only those get rows with their lines.
+    shared = stored(rare.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+                    .filter("count > 1").select("shingle"))
+    places = stored(possibly_among(rare.select("first", "n", F.posexplode("shingles").alias("i", "shingle")),
+                                   shared, "shingle"))
+    earliest = places.groupBy("shingle").agg(
+        F.min(F.struct("first", "n", "i")).alias("earliest"), F.count("*").alias("n_lines")).filter("n_lines > 1")
+    index = stored(places.join(earliest.drop("n_lines"), "shingle"))
     settled = _confirmed(_candidates(index, "earliest", threshold), contents, threshold)
     still_open = index.join(settled, "first", "left_anti").filter("earliest.first <> first")
     others = index.select("shingle", F.struct("first", "n", "i").alias("other"))

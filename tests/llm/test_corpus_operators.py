@@ -343,6 +343,16 @@ def test_lines_that_differ_in_white_space_or_case_only_are_repeated(spark):
     assert found == {(1, 0): False, (2, 0): True, (2, 1): False, (3, 0): True}
 
 
+def test_lines_without_candidates_go_before_the_shuffle_of_texts(spark, monkeypatch):
+    plans, keep = [], line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or keep(df))
+    line = " ".join(invented(81, 12))
+    docs = table(spark, [(1, line), (2, f"{line} more"), (3, " ".join(invented(82, 12)))])
+    assert {r.doc_id for r in line_dedup.repeated_lines(docs).filter("repeated").collect()} == {2}
+    filtered = [p for p in plans if "bitmap" in p and "content" in p]
+    assert filtered and not any("LeftSemi" in p for p in filtered)
+
+
 def test_rarity_orders_members_and_keeps_plans_short(spark):
     hashes = spark.range(2000).select(F.xxhash64("id").alias("member"))
     often = hashes.limit(1).crossJoin(spark.range(500)).select("member")
