@@ -336,6 +336,15 @@ def test_rows_outside_the_keys_go_before_a_join(spark):
     assert keys.count() == 200 and left.count() < 300
 
 
+def test_bitmaps_of_keys_are_converted_once_and_not_for_every_row(spark):
+    rows = spark.range(200_000).select(F.col("id").alias("key"))
+    keys = rows.filter("key % 4 = 0")
+    left = possibly_among(rows, keys, "key")
+    assert left.filter("key % 4 = 0").count() == keys.count() and left.count() < 1.02 * keys.count()
+    per_row = [step for step in left._jdf.queryExecution().optimizedPlan().toString().split("\n") if "getbit" in step]
+    assert per_row and not any("conv(" in step for step in per_row)
+
+
 def test_lines_that_differ_in_white_space_or_case_only_are_repeated(spark):
     line = " ".join(invented(80, 12))
     docs = [(1, line), (2, "\t" + line.upper().replace(" ", " \t\x0b\f") + "\r\nfour words\tstand here"), (3, "Four\rwords stand here ")]
